@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task. The country
+# dimension holds a few hundred rows; beyond this bound the join is left to the
+# planner (sort-merge, or a broadcast AQE chooses from runtime sizes).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check stops counting at ``max_rows + 1``, so it costs one small job on a
+    dimension and never a full pass over a large table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
