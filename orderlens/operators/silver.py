@@ -24,8 +24,9 @@ from orderlens.functions.timing import RUN_HOURS, ts_literal, window_bounds
 from orderlens.operators.dedup import keep_first
 
 
-def type_order_lines(raw: DataFrame) -> DataFrame:
-    """Raw order rows as typed order lines, one per raw row (not deduplicated)."""
+def type_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw order rows as typed order lines, one per raw row (not deduplicated);
+    ``keep`` names raw columns carried along (such as ``landed_at``)."""
     return raw.select(
         "invoice_no",
         "stock_code",
@@ -33,6 +34,7 @@ def type_order_lines(raw: DataFrame) -> DataFrame:
         "customer_id",
         F.col("country").alias("location"),
         parse_invoice_ts("invoice_date").alias("invoice_ts"),
+        *keep,
     )
 
 
