@@ -19,6 +19,6 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for ``name``: the shared CTEs, then its query."""
-    body = (_HERE / f"{name}.sql").read_text()
+    body = (_HERE / f"{name}.sql").read_text() if name != _PRELUDE else ""
     prelude = (_HERE / f"{_PRELUDE}.sql").read_text()
     return f"{prelude}\n{body}"
