@@ -47,9 +47,25 @@ def publish_price_history(spark: SparkSession, prices: DataFrame, gold_dir: str)
     return stored.select(*schemas.columns(schemas.PRICE))
 
 
+def snapshot_path(gold_dir: str, run_id: str) -> str:
+    return f"{gold_dir}/{QUEUE_SNAPSHOTS}/run={run_id}"
+
+
+def previous_queue(spark: SparkSession, gold_dir: str, run_id: str) -> DataFrame | None:
+    """The queue snapshot of the latest run before ``run_id`` (ids sort in run order), if any.
+
+    A rerun of a run reads the same snapshot as the first attempt, whatever the
+    queue table holds by then, so it computes the same queue again.
+    """
+    earlier = [f for f in sinks.list_folders(spark, f"{gold_dir}/{QUEUE_SNAPSHOTS}") if f < f"run={run_id}"]
+    if not earlier:
+        return None
+    return sinks.read_parquet(spark, f"{gold_dir}/{QUEUE_SNAPSHOTS}/{earlier[-1]}", schemas.ORDER_LINE)
+
+
 def replace_queue(spark: SparkSession, parked: DataFrame, gold_dir: str, run_id: str | None = None) -> tuple[DataFrame, str]:
-    """Writes the parked lines as a new snapshot, then replaces the queue table from it."""
-    snapshot = f"{gold_dir}/{QUEUE_SNAPSHOTS}/run={run_id or uuid.uuid4().hex}"
+    """Writes the parked lines as this run's snapshot, then replaces the queue table from it."""
+    snapshot = snapshot_path(gold_dir, run_id or uuid.uuid4().hex)
     sinks.write_snapshot(parked.select(*gold.LINE_COLUMNS), snapshot)
     queue = sinks.replace_from_snapshot(spark, snapshot, f"{gold_dir}/{QUEUE_TABLE}", schemas.ORDER_LINE)
     return queue, snapshot

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.functions.timing import as_utc, ts_literal, window_bounds
 from orderlens.operators import anomalies, gold, runs, scoring, silver
-from orderlens.plans.gold import QUEUE_TABLE, SALE_ITEMS_TABLE, GoldRun, publish_gold
+from orderlens.plans.gold import SALE_ITEMS_TABLE, GoldRun, previous_queue, publish_gold
 from orderlens.plans.inputs import Silver
 from orderlens.plans.silver import DEFAULT_AS_OF, ORDER_DAY, ORDER_LINES_TABLE, store_order_lines
 from orderlens.session import fresh_dir, shared_dir, use_utc
@@ -39,12 +39,10 @@ class WindowRun:
     n_alerted: int
 
 
-def _queue(spark: SparkSession, base: str, warehouse: str) -> DataFrame:
-    """The retry queue left by the last run, or the folder's queue before the first run."""
-    path = f"{warehouse}/{QUEUE_TABLE}"
-    if sinks.path_exists(spark, path):
-        return sinks.read_parquet(spark, path, schemas.ORDER_LINE)
-    return feeds.pending_queue(spark, base)
+def _queue(spark: SparkSession, base: str, warehouse: str, run_id: str) -> DataFrame:
+    """The retry queue the previous run left (its snapshot), or the folder's queue before the first run."""
+    previous = previous_queue(spark, warehouse, run_id)
+    return previous if previous is not None else feeds.pending_queue(spark, base)
 
 
 def _history(spark: SparkSession, base: str, warehouse: str) -> DataFrame:
@@ -71,7 +69,8 @@ def run_window(spark: SparkSession, base: str, as_of: dt.datetime | str, warehou
         .where((ts >= ts_literal(start)) & (ts < ts_literal(end)))
         .select(*gold.LINE_COLUMNS)
     )
-    lines = gold.merge_lines(window_lines, _queue(spark, base, warehouse)).checkpoint(eager=True)
+    run_id = as_of.strftime("%Y%m%dT%H%M%S")
+    lines = gold.merge_lines(window_lines, _queue(spark, base, warehouse, run_id)).checkpoint(eager=True)
     countries = silver.load_countries(silver.landed_by(feeds.country_feed(spark, base), as_of))
     prices = silver.load_prices(silver.landed_by(feeds.price_feed(spark, base), as_of))
     s = Silver(lines=lines, names=gold.country_names(countries), prices=prices, countries=countries)
@@ -85,7 +84,6 @@ def run_window(spark: SparkSession, base: str, as_of: dt.datetime | str, warehou
     stored_anomalies = sinks.append_new_keys(
         spark, flagged, f"{warehouse}/sale_anomalies", schemas.SALE_ITEM_KEY
     )
-    run_id = as_of.strftime("%Y%m%dT%H%M%S")
     published = publish_gold(spark, s, warehouse, run_id=run_id)
     alerted = anomalies.send_digest(anomalies.anomaly_digest(flagged), send) if send else 0
     return WindowRun(

@@ -27,6 +27,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jvm_path) if st.isDirectory())
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -100,8 +109,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Writes a new snapshot folder; an existing folder is an error, never overwritten."""
-    df.write.mode("errorifexists").parquet(path)
+    """Writes one run's snapshot folder; a rerun of the same run rewrites its own folder."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def replace_from_snapshot(spark: SparkSession, snapshot: str, path: str, schema: StructType) -> DataFrame:
