@@ -23,7 +23,7 @@ from orderlens.operators import anomalies, gold, runs, scoring, silver
 from orderlens.plans.gold import SALE_ITEMS_TABLE, GoldRun, previous_queue, publish_gold
 from orderlens.plans.inputs import Silver
 from orderlens.plans.silver import DEFAULT_AS_OF, ORDER_DAY, ORDER_LINES_TABLE, store_order_lines
-from orderlens.session import fresh_dir, shared_dir, use_utc
+from orderlens.session import fresh_dir, materialize, shared_dir, use_utc
 from orderlens.sources import feeds, sinks
 
 # The schedule replayed by ``pending_queue_by_run``: every four hours over the order period.
@@ -70,7 +70,7 @@ def run_window(spark: SparkSession, base: str, as_of: dt.datetime | str, warehou
         .select(*gold.LINE_COLUMNS)
     )
     run_id = as_of.strftime("%Y%m%dT%H%M%S")
-    lines = gold.merge_lines(window_lines, _queue(spark, base, warehouse, run_id)).checkpoint(eager=True)
+    lines = materialize(spark, gold.merge_lines(window_lines, _queue(spark, base, warehouse, run_id)), "run-lines")
     countries = silver.load_countries(silver.landed_by(feeds.country_feed(spark, base), as_of))
     prices = silver.load_prices(silver.landed_by(feeds.price_feed(spark, base), as_of))
     s = Silver(lines=lines, names=gold.country_names(countries), prices=prices, countries=countries)
