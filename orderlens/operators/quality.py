@@ -211,29 +211,24 @@ def price_gaps(prices: DataFrame) -> DataFrame:
 def latest_earlier_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each line with the price row of its product on the latest day strictly before its invoice day.
 
-    Built as a dense daily price series per product, with the last price carried
-    forward by a window over that product's days (a few dozen rows), then one
-    equi-join on (product, day before the invoice day); lines are never paired
-    with every price of their product.
+    Each product's priced days are gathered into one sorted array -- its size
+    is the number of days the product was priced, whatever the order volume --
+    joined to the lines on the product, and searched per line with higher-order
+    functions; lines are never paired with every price of their product.
     """
-    known = prices.where(F.col("price_date").isNotNull() & F.col("unit_price").isNotNull()).select(
-        "stock_code", "price_date", "unit_price"
-    )
-    lines = lines.withColumn("_day", F.date_sub(F.to_date("invoice_ts"), 1))
-    need = lines.groupBy("stock_code").agg(F.max("_day").alias("_need"))
-    spans = known.groupBy("stock_code").agg(F.min("price_date").alias("_from"), F.max("price_date").alias("_to"))
-    span = spans.join(need, "stock_code", "left").select(
-        "stock_code", "_from", F.greatest("_to", F.coalesce("_need", "_to")).alias("_until")
-    )
-    days = span.select("stock_code", F.explode(F.sequence("_from", "_until")).alias("_day"))
-    dense = days.join(
-        known.withColumnRenamed("price_date", "_day").withColumn("_at", F.col("_day")), ["stock_code", "_day"], "left"
-    )
-    carry = Window.partitionBy("stock_code").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    series = dense.select(
-        "stock_code",
-        "_day",
-        F.last("_at", ignorenulls=True).over(carry).alias("last_price_date"),
-        F.last("unit_price", ignorenulls=True).over(carry).alias("last_unit_price"),
-    )
-    return lines.join(series, ["stock_code", "_day"], "left").drop("_day")
+    known = prices.where(F.col("price_date").isNotNull() & F.col("unit_price").isNotNull())
+    days = known.groupBy("stock_code").agg(
+        F.array_sort(F.collect_list(F.struct("price_date", "unit_price"))).alias("_days")
+    )
+    day = F.to_date("invoice_ts")
+    earlier = F.filter(F.col("_days"), lambda p: p["price_date"] < day)
+    last = F.try_element_at(earlier, F.lit(-1))
+    return (
+        lines.join(days, "stock_code", "left")
+        .withColumn("_last", last)
+        .select(
+            *lines.columns,
+            F.col("_last.price_date").alias("last_price_date"),
+            F.col("_last.unit_price").alias("last_unit_price"),
+        )
+    )
