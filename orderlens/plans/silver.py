@@ -12,12 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from orderlens import schemas
 from orderlens.functions.timing import as_utc, ts_literal, window_bounds
 from orderlens.operators import silver
 from orderlens.session import fresh_dir, use_utc
-from orderlens.sources import feeds, sinks
+from orderlens.sources import csv, feeds, sinks
 
 ORDER_LINES_TABLE = "order_lines"
 PRICES_TABLE = "prices"
@@ -112,3 +113,37 @@ def filter_time_window(spark: SparkSession, base: str, as_of: dt.datetime | str
     use_utc(spark)
     lines = silver.load_order_lines(feeds.order_feed(spark, base))
     return silver.filter_time_window(lines, as_utc(as_of))
+
+
+def load_landed_day(spark: SparkSession, landed_root: str, feed: str, day: dt.date | str,
+                    warehouse: str) -> DataFrame:
+    """Loads one day's folder of landed CSV files (``landed_root/yyyy/MM/dd``) into silver.
+
+    ``feed`` is ``order``, ``price`` or ``country``. A missing day is an empty
+    batch; keys already stored are skipped, so reloading a day adds nothing.
+    """
+    use_utc(spark)
+    raw = csv.scan_csv_day(spark, landed_root, day, feed)
+    if feed == "order":
+        return store_order_lines(spark, silver.load_order_lines(raw), warehouse)
+    if feed == "price":
+        prices = silver.load_prices(raw).select(*schemas.columns(schemas.PRICE))
+        return sinks.append_new_keys(
+            spark, prices, f"{warehouse}/{PRICES_TABLE}", schemas.PRICE_KEY, partition_by="price_date"
+        ).select(*schemas.columns(schemas.PRICE))
+    if feed == "country":
+        return sinks.append_new_keys(
+            spark, silver.load_countries(raw), f"{warehouse}/{COUNTRIES_TABLE}", schemas.COUNTRY_KEY
+        )
+    raise ValueError(f"unknown feed {feed!r}")
+
+
+def ensure_silver_tables(spark: SparkSession, database: str) -> None:
+    """Creates the silver catalog tables if absent: countries, prices by day,
+    order lines by invoice day, and the retry queue."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    sinks.ensure_table(spark, f"{database}.{COUNTRIES_TABLE}", schemas.COUNTRY)
+    sinks.ensure_table(spark, f"{database}.{PRICES_TABLE}", schemas.PRICE, ["price_date"])
+    lines = StructType([*schemas.ORDER_LINE.fields, StructField(ORDER_DAY, DateType(), True)])
+    sinks.ensure_table(spark, f"{database}.{ORDER_LINES_TABLE}", lines, [ORDER_DAY])
+    sinks.ensure_table(spark, f"{database}.pending_queue", schemas.ORDER_LINE)

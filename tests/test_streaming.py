@@ -109,3 +109,20 @@ def test_window_revenue_ignores_arrival_order(spark, scratch_dir):
 
 def test_priced_lines_inputs_cover_the_whole_folder(spark):
     assert inputs.priced_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 0
+
+
+def test_daily_csv_loads_into_silver_once(spark, scratch_dir):
+    from orderlens.plans import silver as silver_jobs
+
+    root = os.path.join(scratch_dir, "landed")
+    day = os.path.join(root, "2026", "03", "02")
+    write_file(day, "logs_20260302_100000.csv", [
+        ORDER_HEADER, "1,A,2,02/03/2026 09:00,c1,7-1", "1,A,2,02/03/2026 09:00,c1,7-1", "2,B,x,bad,c2,9-1"],
+        1_700_000_000)
+    warehouse = os.path.join(scratch_dir, "warehouse")
+    first = silver_jobs.load_landed_day(spark, root, "order", "2026-03-02", warehouse).count()
+    again = silver_jobs.load_landed_day(spark, root, "order", "2026-03-02", warehouse).count()
+    assert first == again == 2
+    assert silver_jobs.load_landed_day(spark, root, "price", "2026-03-03", warehouse).count() == 0
+    silver_jobs.ensure_silver_tables(spark, "shop_silver")
+    assert spark.catalog.tableExists("shop_silver.order_lines")
