@@ -232,3 +232,24 @@ def latest_earlier_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
             F.col("_last.unit_price").alias("last_unit_price"),
         )
     )
+
+
+# Age buckets of parked lines, in days waited: upper bounds and labels, in order.
+QUEUE_AGE_BUCKETS = ((1, "under 1 day"), (3, "1-3 days"), (7, "3-7 days"))
+QUEUE_AGE_OLDEST = "7 days or more"
+
+
+def queue_age_report(parked: DataFrame, as_of) -> DataFrame:
+    """Parked lines per country id named and age bucket at ``as_of`` (a timestamp Column);
+    lines without a readable time form their own bucket."""
+    waited = (F.unix_seconds(as_of) - F.unix_seconds("invoice_ts")) / 86400.0
+    bucket = F.when(F.col("invoice_ts").isNull(), F.lit("unknown"))
+    for upper, label in QUEUE_AGE_BUCKETS:
+        bucket = bucket.when(waited < upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(QUEUE_AGE_OLDEST))
+    placed = parked.withColumns({"country_id": country_id_of("location"), "age_bucket": bucket})
+    return placed.groupBy("country_id", "age_bucket").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("invoice_no").alias("n_invoices"),
+        F.min("invoice_ts").alias("oldest_ts"),
+    )

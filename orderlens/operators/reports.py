@@ -214,3 +214,13 @@ def customer_home_country(sales: DataFrame) -> DataFrame:
         (-F.col("_best.neg")).alias("n_invoices"),
         "n_countries",
     )
+
+
+def product_daily_revenue(items: DataFrame) -> DataFrame:
+    """Per product and UTC day: lines, units and revenue of priced lines, the
+    volume series to set beside each product's price series."""
+    return items.groupBy("stock_code", F.to_date("invoice_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("price").cast(SPEND).alias("revenue"),
+    )

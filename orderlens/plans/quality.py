@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import line_amount
-from orderlens.functions.timing import ts_literal
+from orderlens.functions.timing import as_utc, ts_literal
 from orderlens.operators import approx, gold, quality, silver
 from orderlens.plans.inputs import priced_lines, sales, silver_inputs
 from orderlens.session import fresh_dir, use_utc
@@ -128,3 +128,14 @@ def approx_product_quantity_quantiles(spark: SparkSession, base: str) -> DataFra
 
 def heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
     return approx.heavy_hitter_products(feeds.order_feed(spark, base))
+
+
+def queue_age_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """How long the lines still parked have waited, at ``as_of`` (default: the
+    last arrival of an order file, one aggregated value)."""
+    use_utc(spark)
+    s = silver_inputs(spark, base)
+    parked = gold.park_unmatched(s.lines, s.names)
+    if as_of is None:
+        as_of = feeds.order_feed(spark, base).agg(F.max("landed_at")).first()[0]
+    return quality.queue_age_report(parked, ts_literal(as_utc(as_of)))

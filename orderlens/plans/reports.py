@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import reports
 from orderlens.plans.inputs import priced_lines, sales, silver_inputs
+from orderlens.session import materialize
 
 
 def top_buyers_global(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -86,7 +87,8 @@ def customer_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_invoice_history(spark: SparkSession, base: str, customer_id: str | None = None) -> DataFrame:
-    return reports.customer_invoice_history(sales(spark, base), customer_id)
+    """Numbering reads the sales twice (day counts, then numbers), so they are written once first."""
+    return reports.customer_invoice_history(materialize(spark, sales(spark, base), "sales"), customer_id)
 
 
 def product_sales_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -99,3 +101,7 @@ def daily_country_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_home_country(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_home_country(sales(spark, base))
+
+
+def product_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return reports.product_daily_revenue(priced_lines(spark, base))
