@@ -26,6 +26,8 @@ SALES_TABLE = "sales"
 PRODUCTS_TABLE = "products"
 QUEUE_TABLE = "pending_queue"
 QUEUE_SNAPSHOTS = "pending_queue_snapshots"
+# Partition column of the gold item and sales tables: the UTC invoice day.
+DAY = "invoice_day"
 
 
 @dataclass(frozen=True)
@@ -72,16 +74,22 @@ def replace_queue(spark: SparkSession, parked: DataFrame, gold_dir: str, run_id:
 
 
 def publish_gold(spark: SparkSession, s: Silver, gold_dir: str, run_id: str | None = None) -> GoldRun:
-    """Silver to gold for the lines in ``s``; every write is keyed, so a rerun adds nothing."""
+    """Silver to gold for the lines in ``s``; every write is keyed, so a rerun adds nothing.
+
+    Items and sales are stored partitioned by invoice day, so the key check of
+    each append reads only the days the batch touches, not the whole history.
+    """
     enriched = gold.enrich_geography(s.lines, s.names)
-    priced = gold.price_lines(enriched, s.prices).persist()
+    priced = gold.price_lines(enriched, s.prices).withColumn(DAY, F.to_date("invoice_ts")).persist()
     try:
         items = sinks.append_new_keys(
-            spark, gold.sale_items(priced), f"{gold_dir}/{SALE_ITEMS_TABLE}", schemas.SALE_ITEM_KEY
-        )
+            spark, priced.select(*schemas.columns(schemas.SALE_ITEM), DAY), f"{gold_dir}/{SALE_ITEMS_TABLE}",
+            schemas.SALE_ITEM_KEY, partition_by=DAY,
+        ).select(*schemas.columns(schemas.SALE_ITEM))
+        totals = gold.invoice_totals(priced).withColumn(DAY, F.to_date("invoice_ts"))
         sales = sinks.append_new_keys(
-            spark, gold.invoice_totals(priced), f"{gold_dir}/{SALES_TABLE}", schemas.SALE_KEY
-        )
+            spark, totals, f"{gold_dir}/{SALES_TABLE}", schemas.SALE_KEY, partition_by=DAY
+        ).select(*schemas.columns(schemas.SALE))
     finally:
         priced.unpersist()
     products = publish_price_history(spark, s.prices, gold_dir)
@@ -106,10 +114,11 @@ def build_sale_items(spark: SparkSession, base: str, gold_dir: str | None = None
     """Every known line priced at its day's price, appended to gold sale items."""
     s = silver_inputs(spark, base)
     priced = gold.price_lines(gold.enrich_geography(s.lines, s.names), s.prices)
+    items = priced.select(*schemas.columns(schemas.SALE_ITEM), F.to_date("invoice_ts").alias(DAY))
     return sinks.append_new_keys(
-        spark, gold.sale_items(priced), f"{gold_dir or fresh_dir(spark, 'gold')}/{SALE_ITEMS_TABLE}",
-        schemas.SALE_ITEM_KEY,
-    )
+        spark, items, f"{gold_dir or fresh_dir(spark, 'gold')}/{SALE_ITEMS_TABLE}",
+        schemas.SALE_ITEM_KEY, partition_by=DAY,
+    ).select(*schemas.columns(schemas.SALE_ITEM))
 
 
 def enrich_geography(spark: SparkSession, base: str) -> DataFrame:

@@ -50,7 +50,7 @@ def _history(spark: SparkSession, base: str, warehouse: str) -> DataFrame:
     past = feeds.sale_item_history(spark, base)
     path = f"{warehouse}/{SALE_ITEMS_TABLE}"
     if sinks.path_exists(spark, path):
-        past = past.unionByName(sinks.read_parquet(spark, path, schemas.SALE_ITEM))
+        past = past.unionByName(sinks.read_parquet(spark, path).select(*schemas.columns(schemas.SALE_ITEM)))
     return past
 
 
