@@ -67,15 +67,31 @@ def relevant_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.join(batch_products(batch), "stock_code", "left_semi").select(*history.columns)
 
 
-def _history_counts(history: DataFrame, batch: DataFrame, self_baseline: bool) -> DataFrame:
-    past = relevant_history(history, batch).select("stock_code", "quantity")
-    if self_baseline:
-        past = past.unionByName(batch.select("stock_code", "quantity"))
-    return past.where(F.col("quantity").isNotNull()).groupBy("stock_code", "quantity").agg(
+def quantity_counts(rows: DataFrame) -> DataFrame:
+    """How often each non-NULL quantity occurs per product: the whole frame
+    history a scorer needs, a few rows per product however long the history."""
+    return rows.where(F.col("quantity").isNotNull()).groupBy("stock_code", "quantity").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
+def _history_counts(history: DataFrame | None, batch: DataFrame, self_baseline: bool,
+                    counts: DataFrame | None = None) -> DataFrame:
+    parts = []
+    if history is not None:
+        parts.append(quantity_counts(relevant_history(history, batch).select("stock_code", "quantity")))
+    if counts is not None:
+        parts.append(counts.join(batch_products(batch), "stock_code", "left_semi").select("stock_code", "quantity", "n"))
+    if self_baseline:
+        parts.append(quantity_counts(batch.select("stock_code", "quantity")))
+    if not parts:
+        return quantity_counts(batch.select("stock_code", "quantity").limit(0))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged.groupBy("stock_code", "quantity").agg(F.sum("n").cast("long").alias("n"))
+
+
 def _chunk_lines(batch: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
     """Batch lines with their chunk number, and per product the number of chunks.
 
@@ -196,18 +212,21 @@ def _score_chunk(lines: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     return out[names]
 
 
-def score_lines(batch: DataFrame, history: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                self_baseline: bool = False) -> DataFrame:
+def score_lines(batch: DataFrame, history: DataFrame | None, chunk_rows: int = CHUNK_ROWS,
+                self_baseline: bool = False, history_counts: DataFrame | None = None) -> DataFrame:
     """Every batch line with n_frame, median_quantity, stddev_quantity and quantity_deviation.
 
     ``batch`` holds priced lines with invoice_ts and customer_id; ``history``
-    holds past sale items (stock_code, quantity), repeats counted. With
+    holds past sale items (stock_code, quantity), repeats counted, and/or
+    ``history_counts`` the same history already summarised by
+    ``quantity_counts`` (kept up to date by incremental jobs). With
     ``self_baseline`` every batch line is also part of the history, as when the
     batch is published before it is scored.
     """
     batch = batch.select(*BATCH_COLUMNS)
     lines, chunks = _chunk_lines(batch, chunk_rows)
-    start = _starting_counts(lines, _history_counts(history, batch, self_baseline), chunks)
+    past = _history_counts(history, batch, self_baseline, history_counts)
+    start = _starting_counts(lines, past, chunks)
     return (
         lines.groupBy("stock_code", _CHUNK)
         .cogroup(start.groupBy("stock_code", _CHUNK))

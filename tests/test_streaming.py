@@ -126,3 +126,33 @@ def test_daily_csv_loads_into_silver_once(spark, scratch_dir):
     assert silver_jobs.load_landed_day(spark, root, "price", "2026-03-03", warehouse).count() == 0
     silver_jobs.ensure_silver_tables(spark, "shop_silver")
     assert spark.catalog.tableExists("shop_silver.order_lines")
+
+
+def test_incremental_scoring_carries_quantity_counts(spark, scratch_dir):
+    """A later batch is scored against the lines of earlier batches, kept as counts."""
+    def raw(rows):
+        return spark.createDataFrame(
+            [(*r, "logs_20260302_100000.csv", dt.datetime(2026, 3, 2, 12)) for r in rows], schemas.RAW_ORDER
+        )
+
+    countries = silver.load_countries(spark.createDataFrame(
+        [("7", "Alpha", "countries_20260301_000000.csv", dt.datetime(2026, 3, 1))], schemas.RAW_COUNTRY))
+    prices = silver.load_prices(spark.createDataFrame(
+        [("P", "p", "x", "2026-03-02", "1", "p.csv", dt.datetime(2026, 3, 2))], schemas.RAW_PRICE))
+    state = sales.GoldState(
+        warehouse=os.path.join(scratch_dir, "warehouse"),
+        names=gold.country_names(countries),
+        prices=prices,
+        pending=spark.createDataFrame([], schemas.ORDER_LINE),
+        history=spark.createDataFrame([], schemas.SALE_ITEM),
+    )
+    first = raw([(str(i), "P", str(q), "02/03/2026 09:00", "c", "7-1") for i, q in ((1, 1), (2, 2), (3, 3))])
+    sales.process_batch(spark, first, 0, state, score=True)
+    second = raw([("4", "P", "50", "02/03/2026 08:00", "c", "7-1")])
+    sales.process_batch(spark, second, 1, state, score=True)
+    sales.process_batch(spark, second, 1, state, score=True)
+    flagged = {r.invoice_no: (r.median_quantity, r.quantity_deviation) for r in sales.read_anomalies(spark, state).collect()}
+    # Line 3 against lines 1 and 2 of its own batch; line 4 against all three, from the carried counts.
+    assert flagged["4"] == (2, 48.0)
+    assert flagged["3"][0] == 1 and abs(flagged["3"][1] - 2.0 * 2 ** 0.5) < 1e-9
+    assert set(flagged) == {"3", "4"}
