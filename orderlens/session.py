@@ -62,3 +62,24 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def cluster_settings(advisory_partition_mb: int = 256, max_file_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings the jobs are planned for, to pass to ``SparkSession.builder.config``.
+
+    AQE coalesces small shuffle partitions to the advisory size, splits skewed
+    partitions (the best-selling product, wholesale buyers) in sort-merge joins
+    and turns joins whose side proves small at run time into broadcasts; the
+    scan split size keeps input partitions to a size a task holds comfortably.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": f"{max_file_partition_mb}m",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
