@@ -108,7 +108,8 @@ def invoice_totals(priced: DataFrame) -> DataFrame:
 
 
 def invoice_totals_fanout(priced: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The legacy totals, where each priced item counts once per known line of its invoice.
+    """Fan-out totals, where each priced item counts once per known line of its invoice
+    (what joining items back to lines on the invoice number alone gives).
 
     Each header group receives (its known lines) x (its invoice's priced amount),
     computed from two aggregates instead of pairing lines within an invoice.
