@@ -14,9 +14,10 @@ becomes a straggler. The frame is therefore kept as counts per
 
 1. History is summarised as counts per (stock_code, quantity): a partial
    aggregation, never a sort of the raw rows.
-2. Each product's batch lines are cut into time chunks of about ``chunk_rows``
-   lines (one chunk for most products, many for a best seller). Lines with the
-   same time always share a chunk, so chunks follow the frame order.
+2. Each product's batch lines are cut into chunks of about ``chunk_rows``
+   consecutive lines in time order (one chunk for most products, many for a
+   best seller), from running counts per invoice time. Lines with the same
+   time always share a chunk, so chunks follow the frame order.
 3. The quantity counts of every earlier chunk plus history, per chunk, come
    from a running sum over chunks within each (product, quantity) -- a window
    over at most a few thousand rows -- expanded to the chunks that follow.
@@ -95,28 +96,25 @@ def _history_counts(history: DataFrame | None, batch: DataFrame, self_baseline:
 def _chunk_lines(batch: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
     """Batch lines with their chunk number, and per product the number of chunks.
 
-    The per-product table has one row per product; AQE broadcasts it from its
-    measured size, or shuffles it with the hot product's partitions split.
+    Lines are counted per (product, invoice time); a running sum of those
+    counts in time order (a window over one product's distinct times, a few
+    tens of thousands of rows at most) gives each time its chunk, so chunks hold
+    about ``chunk_rows`` lines each however bursty the sales, follow the frame
+    order, and never split lines that share a time.
     """
-    secs = F.unix_seconds("invoice_ts")
-    stats = (
-        batch.groupBy("stock_code")
-        .agg(F.count(F.lit(1)).alias("_lines"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
-        .withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_lines") / F.lit(chunk_rows))).cast("int"))
-        .withColumn(
-            "_width",
-            F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / F.col("_chunks"))),
-        )
-        .select("stock_code", "_chunks", "_t0", "_width")
+    per_time = batch.groupBy("stock_code", F.col("invoice_ts").alias("_ts")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("stock_code").orderBy(F.col("_ts").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    last = F.col("_chunks") - 1
-    chunk = F.least(last, F.floor((secs - F.col("_t0")) / F.col("_width")).cast("int"))
-    lines = (
-        batch.join(stats, "stock_code")
-        .withColumn(_CHUNK, F.coalesce(chunk, last).cast("int"))
-        .drop("_t0", "_width")
+    chunked = per_time.select(
+        "stock_code",
+        "_ts",
+        F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(chunk_rows)).cast("int").alias(_CHUNK),
     )
-    return lines, stats.select("stock_code", "_chunks")
+    chunks = chunked.groupBy("stock_code").agg((F.max(_CHUNK) + 1).alias("_chunks"))
+    cond = (batch["stock_code"] == chunked["stock_code"]) & batch["invoice_ts"].eqNullSafe(chunked["_ts"])
+    lines = batch.join(chunked, cond).select(batch["*"], chunked[_CHUNK])
+    return lines, chunks
 
 
 def _starting_counts(lines: DataFrame, history_counts: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -174,7 +172,13 @@ class _Fenwick:
 def _score_chunk(lines: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     names = [f.name for f in SCORED.fields]
     if lines.empty:
-        return pd.DataFrame({n: [] for n in names})
+        # A chunk number with no lines (one time held more than a chunk): nothing to score.
+        empty = lines[BATCH_COLUMNS].iloc[0:0].copy()
+        empty["median_quantity"] = pd.array([], dtype="Int32")
+        empty["stddev_quantity"] = pd.array([], dtype="Float64")
+        empty["quantity_deviation"] = pd.array([], dtype="Float64")
+        empty["n_frame"] = pd.array([], dtype="Int64")
+        return empty[names]
     lines = lines.sort_values(["invoice_ts", "invoice_no"], na_position="last", kind="mergesort")
     qty = lines["quantity"].to_numpy(dtype="float64", na_value=np.nan)
     start_q = start["quantity"].to_numpy(dtype="int64") if not start.empty else np.empty(0, dtype="int64")
