@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import near_copies, segmentation, urls
+from orderlens.llm import languages, near_copies, quality_classifier, quality_rules, segmentation, urls
+from orderlens.llm.linear import held_out
 from orderlens.session import materialize
 from orderlens.sources.feeds import read_table
 
@@ -25,6 +26,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word counts and whether it passes the quality rules."""
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_perplexity")
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     docs = read_table(spark, folder, "documents")
@@ -37,3 +44,18 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and verdict."""
     return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES, keep=["page_id"])
+
+
+def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, as the other documents' languages teach it."""
+    docs = read_table(spark, folder, "documents")
+    predicted = languages.predict_languages(docs, languages.learn_languages(docs), keep=["doc_id"])
+    return predicted.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, as labelled documents teach it."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_classifier.learn_quality(docs, read_table(spark, folder, "labels"))
+    scored = quality_classifier.score_documents(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -30,7 +30,10 @@ MARKER = "▁"
 _MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 
 #: Distinct words a task remembers before it starts a new table; bounds its memory.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 500_000
+
+#: Texts decoded at a time; the library takes lists, which need far more memory than arrays.
+DECODED_TEXTS = 200
 
 
 def _load(model: bytes):
@@ -126,7 +129,9 @@ def encode_and_decode(df: DataFrame, model: bytes, text: str = "text", keep: lis
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = table.encode(texts)
-            return [ids, pa.array(processor.decode(ids.to_pylist(), num_threads=1), pa.string())]
+            parts = (ids.slice(i, DECODED_TEXTS).to_pylist() for i in range(0, len(ids), DECODED_TEXTS))
+            decoded = chain.from_iterable(processor.decode(part, num_threads=1) for part in parts)
+            return [ids, pa.array(decoded, pa.string())]
 
         return compute
 
