@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import languages, near_copies, quality_classifier, quality_rules, segmentation, urls
+from orderlens.llm import (
+    decontamination,
+    languages,
+    licenses,
+    line_dedup,
+    near_copies,
+    quality_classifier,
+    quality_rules,
+    segmentation,
+    urls,
+)
 from orderlens.llm.linear import held_out
 from orderlens.session import materialize
 from orderlens.sources.feeds import read_table
@@ -26,6 +36,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence phrases and wordings."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and its edits."""
+    return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and which lines went."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word counts and whether it passes the quality rules."""
     judged = quality_rules.judge_documents(read_table(spark, folder, "documents"), keep=["doc_id"])

@@ -63,7 +63,12 @@ def held_out(id_column: str) -> Column:
 
 
 def sample_per_label(rows: DataFrame, id_column: str, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, the same ones each time; NULL labels are left out."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(id_column), id_column)
+    """At most ``most`` rows of each label, the same ones each time; NULL labels are left out.
+
+    Rows are ranked within small shares of a label, so no label is ranked in one task.
+    """
+    shares = max(1, most // 50)
+    share = F.pmod(F.xxhash64(id_column, F.lit("share")), F.lit(shares))
+    order = Window.partitionBy(label, share).orderBy(F.xxhash64(id_column), id_column)
     chosen = rows.where(F.col(label).isNotNull()).withColumn("_rank", F.row_number().over(order))
-    return chosen.where(F.col("_rank") <= most).drop("_rank")
+    return chosen.where(F.col("_rank") <= most // shares).drop("_rank")
