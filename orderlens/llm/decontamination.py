@@ -126,12 +126,12 @@ def edit_distances(items: list[np.ndarray], passages: list[np.ndarray]) -> np.nd
 class ItemIndex:
     """Items' words, and for each window size and walk the sorted keys of all their starts."""
 
-    ids: list
+    ids: pa.Array
     words: list[np.ndarray]
     tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
 
     @classmethod
-    def build(cls, ids: list, texts: list[str | None]) -> ItemIndex:
+    def build(cls, ids: pa.Array, texts: list[str | None]) -> ItemIndex:
         hashed = [hash_words(np.frombuffer((t or "").encode(), np.uint8), np.array([0]))[0] for t in texts]
         tables = {}
         for size in sorted({window_size(len(w)) for w in hashed if len(w)}):
@@ -201,7 +201,7 @@ def _find_block(docs: DataFrame, index: ItemIndex, id_column: str, text: str, sc
             for piece in pieces(batch, text, _PIECE_BYTES):
                 found = shared.value.matches(*hash_words(*text_bytes(plain_text(piece.column(text)))))
                 rows = piece.column(id_column).take(pa.array([t for t, _, _ in found], pa.int64()))
-                items = pa.array([shared.value.ids[i] for _, i, _ in found])
+                items = shared.value.ids.take(pa.array([i for _, i, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_arrays([rows, items, pa.array([n for _, _, n in found], pa.int32())], names=schema.names)
 
     return docs.select(id_column, text).mapInArrow(run, schema)
@@ -216,8 +216,9 @@ def find_items(
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(item_column, text), F.lit(blocks)) == block).collect()
-        found.append(_find_block(docs, ItemIndex.build([r[0] for r in rows], [r[1] for r in rows]), id_column, text, schema))
+        rows = items.where(F.pmod(F.xxhash64(item_column, text), F.lit(blocks)) == block).toArrow()
+        index = ItemIndex.build(rows[item_column].combine_chunks(), rows[text].to_pylist())
+        found.append(_find_block(docs, index, id_column, text, schema))
     return reduce(DataFrame.union, found)
 
 

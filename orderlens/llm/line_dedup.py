@@ -11,6 +11,9 @@ exact set-similarity join:
   parities of the sets show that too few words can be common.
 * The rest are verified on the whole sets.
 
+Words are what stands between blanks or tabs, in lower case. The join carries
+only prefixes; the texts of the few lines that must be verified are read again.
+
 A line goes if a line before it, in order of document id and position, has the
 same or a similar word set, whether that one stays or not. Lines without words
 always stay, and so do all documents, if need be with an empty text; a NULL text
@@ -20,7 +23,7 @@ is done by built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.session import materialize
@@ -29,66 +32,69 @@ SIMILARITY = 0.8
 
 #: Hash buckets for counting words. A word is taken to be as common as its bucket.
 BUCKETS = 1 << 16
+#: Numbers of 64 bits that mark which rows a later step needs. More rows than bits only mean less sifting.
+MARKS = 1 << 17
 
-_WORDS = r"filter(split(lower(line), '[ \\t\\r\\x0B\\f]+'), w -> w <> '')"
 # Common words of two sets of n and m words with the similarity wanted, at least.
 _COMMON = f"{SIMILARITY / (1 + SIMILARITY)} * (a.n + b.n) - 1e-6"
 
 
-def _rarity(docs: DataFrame, text: str) -> DataFrame:
-    """One row with the commonness of every bucket of words, in steps of a quarter of a doubling."""
-    words = docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("w"))
-    counts = words.groupBy(F.expr(f"cast(pmod(xxhash64(w), {BUCKETS}) as int)").alias("id")).count()
-    every = docs.sparkSession.range(BUCKETS).join(counts, "id", "left")
-    level = F.expr("cast(4 * log2(1 + coalesce(count, 0)) as int)")
-    return every.agg(F.array_sort(F.collect_list(F.struct("id", level.alias("level")))).alias("x")).select("x.level")
+def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    clean = F.replace(F.replace(F.lower(text), F.lit("\r"), F.lit("")), F.lit("\t"), F.lit(" "))
+    return docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(clean, "\n")).alias("pos", "line"))
 
 
-def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each line's distinct words as numbers, rarest first, with the line's ``place``."""
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    level = _rarity(docs, text).scalar()
-    hashes = lines.select("id", "pos", F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("h"), level.alias("level"))
-    # A word's number: its commonness first, then 31 bits of its hash.
-    ordered = F.expr(
-        f"array_sort(array_distinct(transform(h, x -> shiftleft(cast(level[cast(pmod(x, {BUCKETS}) as int)] as long), 31)"
-        " | (shiftrightunsigned(x, 33)))))"
-    )
-    return hashes.where("size(h) > 0").select(F.struct("id", "pos").alias("place"), ordered.alias("words")).withColumn(
-        "set_id", F.xxhash64("words")
-    )
+def _table(numbers: DataFrame, size: int) -> Column:
+    """The ``value`` of each ``slot`` from 0 to ``size`` - 1 (0 if it has none) as one array, usable in any query."""
+    every = numbers.sparkSession.range(size).withColumnRenamed("id", "slot").join(numbers, "slot", "left")
+    filled = F.struct("slot", F.coalesce("value", F.lit(0).cast("long")).alias("value"))
+    return every.agg(F.sort_array(F.collect_list(filled)).alias("x")).select("x.value").scalar()
+
 
+def _marks(rows: DataFrame, hashed: str) -> Column:
+    slots = rows.select(F.expr(hashed).alias("h")).groupBy(F.expr(f"cast(h & {MARKS - 1} as int)").alias("slot"))
+    return _table(slots.agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(h, 58) as int)))").alias("value")), MARKS)
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """``later`` sets that have a similar set among those that occur earlier.
 
-    ``sets`` has one row for each distinct set: ``set_id``, ``words`` and its first ``place``.
-    """
-    entries = sets.select(
-        "set_id",
-        "place",
+def _marked(rows: DataFrame, hashed: str, marks: Column) -> DataFrame:
+    """The rows whose hash is marked, and a few others."""
+    kept = rows.withColumn("_h", F.expr(hashed)).withColumn("_marks", marks)
+    bit = f"shiftrightunsigned(_marks[cast(_h & {MARKS - 1} as int)], cast(shiftrightunsigned(_h, 58) as int)) & 1L"
+    return kept.where(f"({bit}) = 1").drop("_h", "_marks")
+
+
+def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """For each line with words: the set's hash, size and parity, and its rarest words as numbers."""
+    words = docs.select(F.explode(F.split(F.lower(text), " ")).alias("w"))
+    counts = words.groupBy(F.expr(f"cast(xxhash64(w) & {BUCKETS - 1} as int)").alias("slot")).count()
+    level = _table(counts.select("slot", F.expr("shiftleft(cast(2 * log2(count) as long), 56)").alias("value")), BUCKETS)
+    split = _lines(docs, id_column, text).select("id", "pos", F.array_remove(F.split("line", " "), "").alias("line"))
+    # A word's number: how common it is, then its hash.
+    number = f"level[cast(xxhash64(w) & {BUCKETS - 1} as int)] | shiftrightunsigned(xxhash64(w), 8)"
+    numbers = split.where("size(line) > 0").withColumn("level", level).select(
+        "id", "pos", F.sort_array(F.array_distinct(F.expr(f"transform(line, w -> {number})"))).alias("words")
+    )
+    return numbers.select(
+        "id",
+        "pos",
+        F.xxhash64("words").alias("set_id"),
         F.size("words").alias("n"),
         F.expr("aggregate(words, 0L, (all, w) -> all ^ shiftleft(1L, cast(w & 63 as int)))").alias("parity"),
-        F.posexplode(F.expr(f"slice(words, 1, size(words) - cast(ceil({SIMILARITY} * size(words) - 1e-6) as int) + 1)")).alias("at", "word"),
+        F.expr(f"slice(words, 1, size(words) - cast(ceil({SIMILARITY} * size(words) - 1e-6) as int) + 1)").alias("rarest"),
     )
-    near = (
+
+
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """Places of two lines (``id_a``, ``pos_a`` before ``id_b``, ``pos_b``) whose sets may be similar."""
+    entries = sets.select("id", "pos", "n", "parity", F.posexplode("rarest").alias("at", "word"))
+    return (
         entries.alias("a")
         .join(entries.alias("b"), "word")
-        .where("a.place < b.place")
+        .where("a.id < b.id OR a.id = b.id AND a.pos < b.pos")
         .where(f"least(a.n, b.n) >= {SIMILARITY} * greatest(a.n, b.n) - 1e-6")
         .where(f"least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {_COMMON}")
         .where(f"bit_count(a.parity ^ b.parity) <= a.n + b.n - 2 * ({_COMMON})")
-        .select(F.col("a.set_id").alias("earlier"), F.col("b.set_id").alias("later"))
-        .distinct()
-    )
-    first = sets.select(F.col("set_id").alias("earlier"), F.col("words").alias("x"))
-    second = sets.select(F.col("set_id").alias("later"), F.col("words").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (
-        near.join(first, "earlier")
-        .join(second, "later")
-        .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-6)
-        .select("later")
+        .selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b")
         .distinct()
     )
 
@@ -97,11 +103,22 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """For each document with any, the positions (from 0) of its lines that repeat earlier ones."""
     spark = docs.sparkSession
     lines = materialize(spark, word_sets(docs, id_column, text), "lines")
-    first = lines.groupBy("set_id").agg(F.min("place").alias("first"))
-    sets = materialize(spark, lines.join(first, "set_id").where("place = first").dropDuplicates(["set_id"]).drop("first"), "word-sets")
-    later = similar_sets(sets).withColumnRenamed("later", "set_id").withColumn("similar", F.lit(True))
-    gone = lines.drop("words").join(first, "set_id").join(later, "set_id", "left").where("place <> first OR similar")
-    return gone.groupBy(F.col("place.id").alias(id_column)).agg(F.array_sort(F.collect_set("place.pos")).alias("removed_lines"))
+    first = lines.groupBy("set_id").agg(F.min(F.struct("id", "pos")).alias("first"))
+    placed = lines.join(first, "set_id").withColumn("is_first", F.struct("id", "pos") == F.col("first"))
+    pairs = materialize(spark, candidate_pairs(placed.where("is_first")), "pairs")
+
+    ends = pairs.selectExpr("id_a AS id", "pos_a AS pos").union(pairs.selectExpr("id_b", "pos_b"))
+    wanted = _marked(_lines(docs, id_column, text), "xxhash64(id, pos)", _marks(ends, "xxhash64(id, pos)"))
+    words = wanted.select("id", "pos", F.array_distinct(F.array_remove(F.split("line", " "), "")).alias("words"))
+    words = words.dropDuplicates(["id", "pos"])
+    both = pairs.join(words.toDF("id_a", "pos_a", "x"), ["id_a", "pos_a"]).join(words.toDF("id_b", "pos_b", "y"), ["id_b", "pos_b"])
+    common = F.size(F.array_intersect("x", "y"))
+    similar = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-6)
+
+    copies = lines.select("id", "pos", "set_id").join(first, "set_id").where(F.struct("id", "pos") != F.col("first"))
+    gone = copies.select("id", "pos").union(similar.select("id_b", "pos_b"))
+    removed = gone.groupBy(F.col("id").alias(id_column)).agg(F.sort_array(F.collect_set("pos")).alias("removed_lines"))
+    return materialize(spark, removed, "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
