@@ -11,6 +11,7 @@ from orderlens.llm import (
     licenses,
     line_dedup,
     near_copies,
+    page_text,
     quality_classifier,
     quality_rules,
     segmentation,
@@ -84,3 +85,9 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs, read_table(spark, folder, "labels"))
     scored = quality_classifier.score_documents(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    texts = page_text.extract_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -56,11 +56,11 @@ def _marks(rows: DataFrame, hashed: str) -> Column:
     return _table(slots.agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(h, 58) as int)))").alias("value")), MARKS)
 
 
-def _marked(rows: DataFrame, hashed: str, marks: Column) -> DataFrame:
-    """The rows whose hash is marked, and a few others."""
+def _marked(rows: DataFrame, hashed: str, marks: Column, marked: bool = True) -> DataFrame:
+    """The rows whose hash is marked, and a few others; or all the rest."""
     kept = rows.withColumn("_h", F.expr(hashed)).withColumn("_marks", marks)
     bit = f"shiftrightunsigned(_marks[cast(_h & {MARKS - 1} as int)], cast(shiftrightunsigned(_h, 58) as int)) & 1L"
-    return kept.where(f"({bit}) = 1").drop("_h", "_marks")
+    return kept.where(f"({bit}) = {int(marked)}").drop("_h", "_marks")
 
 
 def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,11 +94,23 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         .where(f"least(a.n, b.n) >= {SIMILARITY} * greatest(a.n, b.n) - 1e-6")
         .where(f"least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {_COMMON}")
         .where(f"bit_count(a.parity ^ b.parity) <= a.n + b.n - 2 * ({_COMMON})")
-        .selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b")
+        .selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b", "bit_count(a.parity ^ b.parity) AS apart")
         .distinct()
     )
 
 
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The later places of those pairs whose whole word sets are similar."""
+    spark = pairs.sparkSession
+    ends = pairs.selectExpr("id_a AS id", "pos_a AS pos").union(pairs.selectExpr("id_b", "pos_b"))
+    wanted = _marked(lines, "xxhash64(id, pos)", _marks(ends, "xxhash64(id, pos)"))
+    hashes = F.expr("array_distinct(transform(array_remove(split(line, ' '), ''), w -> xxhash64(w)))")
+    words = materialize(spark, wanted.select("id", "pos", hashes.alias("words")), "words")
+    both = pairs.join(words.toDF("id_a", "pos_a", "x"), ["id_a", "pos_a"]).join(words.toDF("id_b", "pos_b", "y"), ["id_b", "pos_b"])
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-6).select("id_b", "pos_b").distinct()
+
+
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document with any, the positions (from 0) of its lines that repeat earlier ones."""
     spark = docs.sparkSession
@@ -107,16 +119,14 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     placed = lines.join(first, "set_id").withColumn("is_first", F.struct("id", "pos") == F.col("first"))
     pairs = materialize(spark, candidate_pairs(placed.where("is_first")), "pairs")
 
-    ends = pairs.selectExpr("id_a AS id", "pos_a AS pos").union(pairs.selectExpr("id_b", "pos_b"))
-    wanted = _marked(_lines(docs, id_column, text), "xxhash64(id, pos)", _marks(ends, "xxhash64(id, pos)"))
-    words = wanted.select("id", "pos", F.array_distinct(F.array_remove(F.split("line", " "), "")).alias("words"))
-    words = words.dropDuplicates(["id", "pos"])
-    both = pairs.join(words.toDF("id_a", "pos_a", "x"), ["id_a", "pos_a"]).join(words.toDF("id_b", "pos_b", "y"), ["id_b", "pos_b"])
-    common = F.size(F.array_intersect("x", "y"))
-    similar = both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-6)
+    # One similar line is enough, so each line's most promising candidate is verified first.
+    best = pairs.groupBy("id_b", "pos_b").agg(F.min_by(F.struct("id_a", "pos_a"), F.struct("apart", "id_a", "pos_a")).alias("a"))
+    texts = _lines(docs, id_column, text)
+    similar = materialize(spark, _similar(best.select("a.*", "id_b", "pos_b"), texts), "similar")
+    similar = similar.union(_similar(pairs.join(similar, ["id_b", "pos_b"], "left_anti"), texts))
 
     copies = lines.select("id", "pos", "set_id").join(first, "set_id").where(F.struct("id", "pos") != F.col("first"))
-    gone = copies.select("id", "pos").union(similar.select("id_b", "pos_b"))
+    gone = copies.select("id", "pos").union(similar)
     removed = gone.groupBy(F.col("id").alias(id_column)).agg(F.sort_array(F.collect_set("pos")).alias("removed_lines"))
     return materialize(spark, removed, "repeated-lines")
 
@@ -124,11 +134,17 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the lines that repeat earlier ones; adds ``removed_lines``, their positions."""
     gone = repeated_lines(docs, id_column, text)
-    none = F.array().cast("array<int>")
-    joined = docs.drop("removed_lines").join(gone, id_column, "left").withColumn("removed_lines", F.coalesce("removed_lines", none))
+    order = [*[c for c in docs.columns if c != "removed_lines"], "removed_lines"]
+    ids, rows = f"xxhash64({id_column})", docs.drop("removed_lines")
+    marks = _marks(gone, ids)
     lines = F.split(text, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     left = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    return joined.withColumn(text, F.when(F.size("removed_lines") > 0, left).otherwise(F.col(text))).select(
-        *[c for c in docs.columns if c != "removed_lines"], "removed_lines"
+    # Documents that keep all their lines need not be moved to be joined.
+    touched = _marked(rows, ids, marks).join(gone, id_column, "left").withColumn(
+        text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left)
+    )
+    whole = _marked(rows, ids, marks, marked=False).withColumn("removed_lines", F.lit(None))
+    return touched.select(order).union(whole.select(order)).withColumn(
+        "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))
     )
