@@ -7,7 +7,7 @@ exact set-similarity join:
 * Words are ordered by rarity, the same way everywhere. Similar sets share a
   word among the first few of each (the prefix), which are rare, so only sets
   that meet in a prefix word are compared.
-* A pair is dropped early if its sizes, the places of the shared word, or 64-bit
+* A pair is dropped early if its sizes, the places of the shared word, or 128-bit
   parities of the sets show that too few words can be common.
 * The rest are verified on the whole sets.
 
@@ -23,7 +23,7 @@ is done by built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.session import materialize
@@ -35,8 +35,20 @@ BUCKETS = 1 << 16
 #: Numbers of 64 bits that mark which rows a later step needs. More rows than bits only mean less sifting.
 MARKS = 1 << 17
 
-# Common words of two sets of n and m words with the similarity wanted, at least.
-_COMMON = f"{SIMILARITY / (1 + SIMILARITY)} * (a.n + b.n) - 1e-6"
+
+def _apart(a: str, b: str) -> str:
+    """At least so many words are in one of two sets only."""
+    return f"(bit_count({a}.odd ^ {b}.odd) + bit_count({a}.even ^ {b}.even))"
+
+
+def _may_be_similar(a: str, b: str) -> str:
+    """Whether two sets with a word in common, at these places among their words, may be similar."""
+    common = f"({SIMILARITY / (1 + SIMILARITY)} * ({a}.n + {b}.n) - 1e-6)"
+    return (
+        f"least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n) - 1e-6"
+        f" AND least({a}.at, {b}.at) + least({a}.n - {a}.at, {b}.n - {b}.at) >= {common}"
+        f" AND {_apart(a, b)} <= {a}.n + {b}.n - 2 * {common}"
+    )
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -64,7 +76,7 @@ def _marked(rows: DataFrame, hashed: str, marks: Column, marked: bool = True) ->
 
 
 def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each line with words: the set's hash, size and parity, and its rarest words as numbers."""
+    """For each line with words: the set's hash, size and parities, and its rarest words as numbers."""
     words = docs.select(F.explode(F.split(F.lower(text), " ")).alias("w"))
     counts = words.groupBy(F.expr(f"cast(xxhash64(w) & {BUCKETS - 1} as int)").alias("slot")).count()
     level = _table(counts.select("slot", F.expr("shiftleft(cast(2 * log2(count) as long), 56)").alias("value")), BUCKETS)
@@ -74,31 +86,59 @@ def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") ->
     numbers = split.where("size(line) > 0").withColumn("level", level).select(
         "id", "pos", F.sort_array(F.array_distinct(F.expr(f"transform(line, w -> {number})"))).alias("words")
     )
+    parity = "(all, w) -> all ^ shiftleft(cast(shiftrightunsigned(w, 6) & 1L = {} as long), cast(w & 63 as int))"
     return numbers.select(
         "id",
         "pos",
         F.xxhash64("words").alias("set_id"),
         F.size("words").alias("n"),
-        F.expr("aggregate(words, 0L, (all, w) -> all ^ shiftleft(1L, cast(w & 63 as int)))").alias("parity"),
+        F.expr(f"aggregate(words, 0L, {parity.format(1)})").alias("odd"),
+        F.expr(f"aggregate(words, 0L, {parity.format(0)})").alias("even"),
         F.expr(f"slice(words, 1, size(words) - cast(ceil({SIMILARITY} * size(words) - 1e-6) as int) + 1)").alias("rarest"),
     )
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Places of two lines (``id_a``, ``pos_a`` before ``id_b``, ``pos_b``) whose sets may be similar."""
-    entries = sets.select("id", "pos", "n", "parity", F.posexplode("rarest").alias("at", "word"))
-    return (
-        entries.alias("a")
-        .join(entries.alias("b"), "word")
-        .where("a.id < b.id OR a.id = b.id AND a.pos < b.pos")
-        .where(f"least(a.n, b.n) >= {SIMILARITY} * greatest(a.n, b.n) - 1e-6")
-        .where(f"least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {_COMMON}")
-        .where(f"bit_count(a.parity ^ b.parity) <= a.n + b.n - 2 * ({_COMMON})")
-        .selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b", "bit_count(a.parity ^ b.parity) AS apart")
-        .distinct()
+def _entries(sets: DataFrame, *more: str) -> DataFrame:
+    """Each set under each of its rarest words; ``s`` tells the set, its place first."""
+    entries = sets.select("id", "pos", "n", "odd", "even", *more, F.posexplode("rarest").alias("at", "word"))
+    return entries.select("word", F.struct("id", "pos", "n", "at", "odd", "even", *more).alias("s"))
+
+
+def _best_candidates(pairs: DataFrame) -> DataFrame:
+    """Of the pairs of sets ``a`` and ``b``, the closest ``a`` for each ``b``, by their places."""
+    apart = F.expr(_apart("a", "b"))
+    best = F.min_by(F.struct("a.id", "a.pos"), F.struct(apart, "a.id", "a.pos")).alias("a")
+    return pairs.groupBy(F.col("b.id").alias("id_b"), F.col("b.pos").alias("pos_b")).agg(best).selectExpr(
+        "a.id AS id_a", "a.pos AS pos_a", "id_b", "pos_b"
     )
 
 
+def first_candidates(sets: DataFrame) -> DataFrame:
+    """For each set that may be similar to an earlier one, the most promising such pair.
+
+    Many versions of one line would make as many pairs as the square of their
+    number. So a set that may be similar to the very first set under a word is
+    paired with that one only; the others under that word come up in
+    ``other_candidates`` if it proves not to be similar after all.
+    """
+    entries = _entries(sets)
+    first = F.min("s").over(Window.partitionBy("word"))
+    led = entries.withColumn("first", first).withColumn("led", F.expr(f"first < s AND {_may_be_similar('first', 's')}"))
+    pairs = entries.withColumnRenamed("s", "a").join(led.withColumnRenamed("s", "b"), "word")
+    fits = f"CASE WHEN led THEN a = first ELSE a < b AND {_may_be_similar('a', 'b')} END"
+    return _best_candidates(pairs.where(fits).select("a", "b"))
+
+
+def other_candidates(sets: DataFrame, open_places: DataFrame) -> DataFrame:
+    """All pairs that may be similar for the sets at ``open_places``."""
+    later = _entries(sets.join(open_places, ["id", "pos"], "left_semi"), "rarest").withColumnRenamed("s", "b")
+    earlier = _marked(_entries(sets, "rarest"), "word", _marks(later, "word")).withColumnRenamed("s", "a")
+    # Sets with several rare words in common meet under each, but count once.
+    once = "array_intersect(a.rarest, b.rarest)[0] = word"
+    pairs = earlier.join(later, "word").where(f"CASE WHEN a < b AND {_may_be_similar('a', 'b')} THEN {once} ELSE false END")
+    return pairs.selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b")
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The later places of those pairs whose whole word sets are similar."""
     spark = pairs.sparkSession
@@ -116,14 +156,15 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     lines = materialize(spark, word_sets(docs, id_column, text), "lines")
     first = lines.groupBy("set_id").agg(F.min(F.struct("id", "pos")).alias("first"))
-    placed = lines.join(first, "set_id").withColumn("is_first", F.struct("id", "pos") == F.col("first"))
-    pairs = materialize(spark, candidate_pairs(placed.where("is_first")), "pairs")
-
-    # One similar line is enough, so each line's most promising candidate is verified first.
-    best = pairs.groupBy("id_b", "pos_b").agg(F.min_by(F.struct("id_a", "pos_a"), F.struct("apart", "id_a", "pos_a")).alias("a"))
+    sets = lines.join(first, "set_id").where(F.struct("id", "pos") == F.col("first")).drop("first", "set_id")
+    sets = materialize(spark, sets, "word-sets")
     texts = _lines(docs, id_column, text)
-    similar = materialize(spark, _similar(best.select("a.*", "id_b", "pos_b"), texts), "similar")
-    similar = similar.union(_similar(pairs.join(similar, ["id_b", "pos_b"], "left_anti"), texts))
+    # One similar line is enough, so each line's best candidate is verified before any other.
+    best = materialize(spark, first_candidates(sets), "pairs")
+    similar = materialize(spark, _similar(best, texts), "similar")
+    still_open = best.selectExpr("id_b AS id", "pos_b AS pos").subtract(similar)
+    others = materialize(spark, other_candidates(sets, still_open), "pairs")
+    similar = similar.union(_similar(others, texts))
 
     copies = lines.select("id", "pos", "set_id").join(first, "set_id").where(F.struct("id", "pos") != F.col("first"))
     gone = copies.select("id", "pos").union(similar)
