@@ -18,7 +18,6 @@ from pyspark.sql.types import DecimalType
 
 from orderlens import schemas
 from orderlens.functions import country_id_of, line_amount, region_of
-from orderlens.operators.joins import broadcast_if_small
 from orderlens.operators.silver import dedup_order_lines
 
 LINE_COLUMNS = schemas.columns(schemas.ORDER_LINE)
@@ -49,7 +48,7 @@ def enrich_geography(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Known lines with country_id, country and region; unknown ones drop out."""
     return (
         locate(lines)
-        .join(broadcast_if_small(names), "country_id")
+        .join(names, "country_id")
         .select(*LINE_COLUMNS, "country_id", "country", "region")
     )
 
@@ -59,7 +58,7 @@ def park_unmatched(lines: DataFrame, names: DataFrame) -> DataFrame:
     ids = names.select("country_id")
     return (
         lines.withColumn("country_id", country_id_of("location"))
-        .join(broadcast_if_small(ids), "country_id", "left_anti")
+        .join(ids, "country_id", "left_anti")
         .select(*LINE_COLUMNS)
     )
 
@@ -96,10 +95,6 @@ def unpriced_lines(enriched: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def sale_items(priced: DataFrame) -> DataFrame:
-    return priced.select(*schemas.columns(schemas.SALE_ITEM))
-
-
 def invoice_totals(priced: DataFrame) -> DataFrame:
     """One row per distinct header; NULL amounts skipped, all-NULL totals NULL."""
     return priced.groupBy(*HEADER).agg(
@@ -131,7 +126,7 @@ def invoice_totals_fanout(priced: DataFrame, enriched: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
     """Every line with country, region, status (priced, unpriced, pending) and amount."""
     located = locate(lines).join(
-        broadcast_if_small(names.withColumn("_known", F.lit(True))), "country_id", "left"
+        names.withColumn("_known", F.lit(True)), "country_id", "left"
     )
     priced = _with_price_date(located).join(
         _price_side(prices).withColumn("_has_price", F.lit(True)), ["stock_code", "price_date"], "left"

@@ -82,14 +82,6 @@ def load_countries(raw: DataFrame) -> DataFrame:
     return dedup_countries(type_countries(raw))
 
 
-def new_countries(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """(id, name) pairs not stored yet, NULL names equal to each other."""
-    cond = (incoming["country_id"] == stored["country_id"]) & incoming["country_name"].eqNullSafe(
-        stored["country_name"]
-    )
-    return incoming.join(stored, cond, "left_anti")
-
-
 def landed_by(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Feed rows whose file had arrived at ``as_of``."""
     return raw.where(F.col("landed_at") <= ts_literal(as_of))

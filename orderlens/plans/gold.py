@@ -1,7 +1,7 @@
 """Gold jobs: price and total the order lines of a feed folder, carry the retry queue.
 
-``publish_gold`` is the analysis run over silver: it appends gold sale items,
-sales and the dated price list (each key once, so reruns change nothing),
+``publish_gold`` is the analysis run over silver: it appends gold sale items and
+the dated price list (each key once), totals the invoices of the days touched,
 writes the next retry queue as a new snapshot folder and then replaces the
 queue table from it, and returns the unpriced lines so that counts reconcile.
 The query functions below return one of its outputs each.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators import gold
 from orderlens.plans.inputs import Silver, silver_inputs
-from orderlens.session import fresh_dir, use_utc
+from orderlens.session import fresh_dir, materialize, use_utc
 from orderlens.sources import feeds, sinks
 
 SALE_ITEMS_TABLE = "sale_items"
@@ -66,37 +66,53 @@ def previous_queue(spark: SparkSession, gold_dir: str, run_id: str) -> DataFrame
 
 
 def replace_queue(spark: SparkSession, parked: DataFrame, gold_dir: str, run_id: str | None = None) -> tuple[DataFrame, str]:
-    """Writes the parked lines as this run's snapshot, then replaces the queue table from it."""
+    """Writes the parked lines as this run's snapshot, then replaces the queue table from it.
+
+    A run that is repeated after a later one leaves the later one's queue in place.
+    """
     snapshot = snapshot_path(gold_dir, run_id or uuid.uuid4().hex)
     sinks.write_snapshot(parked.select(*gold.LINE_COLUMNS), snapshot)
+    newer = run_id and any(f > f"run={run_id}" for f in sinks.list_folders(spark, f"{gold_dir}/{QUEUE_SNAPSHOTS}"))
+    if newer:
+        return sinks.read_parquet(spark, f"{gold_dir}/{QUEUE_TABLE}", schemas.ORDER_LINE), snapshot
     queue = sinks.replace_from_snapshot(spark, snapshot, f"{gold_dir}/{QUEUE_TABLE}", schemas.ORDER_LINE)
     return queue, snapshot
 
 
-def publish_gold(spark: SparkSession, s: Silver, gold_dir: str, run_id: str | None = None) -> GoldRun:
-    """Silver to gold for the lines in ``s``; every write is keyed, so a rerun adds nothing.
+def store_items(spark: SparkSession, priced: DataFrame, gold_dir: str, run_id: str = "") -> DataFrame:
+    """Appends priced lines to the gold sale items, each key once; returns all stored items.
 
-    Items and sales are stored partitioned by invoice day, so the key check of
-    each append reads only the days the batch touches, not the whole history.
+    Items carry their invoice's header and the run that stored them, so totals
+    and each run's history can be worked out from the table alone.
     """
-    enriched = gold.enrich_geography(s.lines, s.names)
-    priced = gold.price_lines(enriched, s.prices).withColumn(DAY, F.to_date("invoice_ts")).persist()
-    try:
-        items = sinks.append_new_keys(
-            spark, priced.select(*schemas.columns(schemas.SALE_ITEM), DAY), f"{gold_dir}/{SALE_ITEMS_TABLE}",
-            schemas.SALE_ITEM_KEY, partition_by=DAY,
-        ).select(*schemas.columns(schemas.SALE_ITEM))
-        totals = gold.invoice_totals(priced).withColumn(DAY, F.to_date("invoice_ts"))
-        sales = sinks.append_new_keys(
-            spark, totals, f"{gold_dir}/{SALES_TABLE}", schemas.SALE_KEY, partition_by=DAY
-        ).select(*schemas.columns(schemas.SALE))
-    finally:
-        priced.unpersist()
+    columns = dict.fromkeys([*schemas.columns(schemas.SALE_ITEM), *gold.HEADER])
+    rows = priced.select(*columns).withColumns({"run_id": F.lit(run_id), DAY: F.to_date("invoice_ts")})
+    return sinks.append_new_keys(spark, rows, f"{gold_dir}/{SALE_ITEMS_TABLE}", schemas.SALE_ITEM_KEY, partition_by=DAY)
+
+
+def refresh_sales(spark: SparkSession, items: DataFrame, priced: DataFrame, gold_dir: str) -> DataFrame:
+    """Totals the stored items of the days that ``priced`` touches anew; returns all stored sales.
+
+    So an invoice that gains a line later has the sum of all its items.
+    """
+    days = priced.select(F.to_date("invoice_ts").alias(DAY)).distinct()
+    totals = gold.invoice_totals(items.join(days, DAY, "left_semi")).withColumn(DAY, F.to_date("invoice_ts"))
+    sinks.overwrite_partitions(totals, f"{gold_dir}/{SALES_TABLE}", DAY)
+    return sinks.read_parquet(spark, f"{gold_dir}/{SALES_TABLE}", totals.schema).select(*schemas.columns(schemas.SALE))
+
+
+def publish_gold(spark: SparkSession, s: Silver, gold_dir: str, run_id: str | None = None) -> GoldRun:
+    """Silver to gold for the lines in ``s``; a rerun changes nothing."""
+    lines = materialize(spark, s.lines, "merged-lines")
+    enriched = gold.enrich_geography(lines, s.names)
+    priced = materialize(spark, gold.price_lines(enriched, s.prices), "priced-lines")
+    items = store_items(spark, priced, gold_dir, run_id or "")
+    sales = refresh_sales(spark, items, priced, gold_dir)
     products = publish_price_history(spark, s.prices, gold_dir)
-    queue, snapshot = replace_queue(spark, gold.park_unmatched(s.lines, s.names), gold_dir, run_id)
+    queue, snapshot = replace_queue(spark, gold.park_unmatched(lines, s.names), gold_dir, run_id)
     return GoldRun(
         sales=sales,
-        sale_items=items,
+        sale_items=items.select(*schemas.columns(schemas.SALE_ITEM)),
         products=products,
         queue=queue,
         unpriced=gold.unpriced_lines(enriched, s.prices),
@@ -114,11 +130,8 @@ def build_sale_items(spark: SparkSession, base: str, gold_dir: str | None = None
     """Every known line priced at its day's price, appended to gold sale items."""
     s = silver_inputs(spark, base)
     priced = gold.price_lines(gold.enrich_geography(s.lines, s.names), s.prices)
-    items = priced.select(*schemas.columns(schemas.SALE_ITEM), F.to_date("invoice_ts").alias(DAY))
-    return sinks.append_new_keys(
-        spark, items, f"{gold_dir or fresh_dir(spark, 'gold')}/{SALE_ITEMS_TABLE}",
-        schemas.SALE_ITEM_KEY, partition_by=DAY,
-    ).select(*schemas.columns(schemas.SALE_ITEM))
+    items = store_items(spark, priced, gold_dir or fresh_dir(spark, "gold"))
+    return items.select(*schemas.columns(schemas.SALE_ITEM))
 
 
 def enrich_geography(spark: SparkSession, base: str) -> DataFrame:
@@ -126,9 +139,12 @@ def enrich_geography(spark: SparkSession, base: str) -> DataFrame:
     return gold.enrich_geography(s.lines, s.names)
 
 
-def park_unmatched(spark: SparkSession, base: str) -> DataFrame:
+def park_unmatched(spark: SparkSession, base: str, gold_dir: str | None = None) -> DataFrame:
+    """This run's parked lines, written as a new queue snapshot; the queue table stays as it is."""
     s = silver_inputs(spark, base)
-    return gold.park_unmatched(s.lines, s.names)
+    snapshot = snapshot_path(gold_dir or fresh_dir(spark, "gold"), uuid.uuid4().hex)
+    sinks.write_snapshot(gold.park_unmatched(s.lines, s.names).select(*gold.LINE_COLUMNS), snapshot)
+    return sinks.read_parquet(spark, snapshot, schemas.ORDER_LINE)
 
 
 def replace_pending_queue(spark: SparkSession, base: str, gold_dir: str | None = None) -> DataFrame:
@@ -143,10 +159,12 @@ def unpriced_lines(spark: SparkSession, base: str) -> DataFrame:
     return gold.unpriced_lines(gold.enrich_geography(s.lines, s.names), s.prices)
 
 
-def replay_pending(spark: SparkSession, base: str) -> DataFrame:
-    """Each parked line retried against all countries and prices now known."""
+def replay_pending(spark: SparkSession, base: str, gold_dir: str | None = None) -> DataFrame:
+    """Each parked line retried against all countries and prices now known; the rest is the new queue."""
     s = silver_inputs(spark, base)
-    return gold.replay_pending(feeds.pending_queue(spark, base), s.names, s.prices)
+    replayed = materialize(spark, gold.replay_pending(feeds.pending_queue(spark, base), s.names, s.prices), "replayed")
+    replace_queue(spark, replayed.where(F.col("status") == gold.PENDING), gold_dir or fresh_dir(spark, "gold"))
+    return replayed
 
 
 def invoice_totals_fanout(spark: SparkSession, base: str) -> DataFrame:

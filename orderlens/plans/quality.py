@@ -79,18 +79,9 @@ def unknown_country_exposure(spark: SparkSession, base: str) -> DataFrame:
     return quality.unknown_country_exposure(gold.park_unmatched(s.lines, s.names))
 
 
-def first_order_day(spark: SparkSession, base: str):
-    """The first UTC day with a readable invoice time in the order feed."""
-    typed = silver.type_order_lines(feeds.order_feed(spark, base))
-    return typed.agg(F.min(F.to_date("invoice_ts"))).first()[0]
-
-
-def country_release_backlog(spark: SparkSession, base: str, since=None) -> DataFrame:
-    """Countries arriving on or after ``since`` (default: the first order day) and the
-    merged lines that waited for them."""
+def country_release_backlog(spark: SparkSession, base: str, since="2026-03-01") -> DataFrame:
+    """Countries arriving on or after the day ``since`` and the merged lines that waited for them."""
     s = silver_inputs(spark, base)
-    if since is None:
-        since = first_order_day(spark, base)
     start = ts_literal(since) if hasattr(since, "hour") else F.lit(since).cast("date").cast("timestamp")
     arrivals = quality.country_arrivals(feeds.country_feed(spark, base))
     return quality.country_release_backlog(s.lines, arrivals, start)

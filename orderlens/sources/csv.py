@@ -2,7 +2,8 @@
 
 Files carry a header. Values are read as text with an explicit schema in file
 column order and ``enforceSchema=False``, so a file whose header does not match
-the expected columns fails the read instead of silently shifting columns.
+the expected columns fails the read instead of silently shifting columns. A line
+with too few values is kept, with NULL for those it lacks, and left to quarantine.
 Quote and escape are both ``"``, so a field can hold commas and doubled quotes.
 An empty folder is an empty batch with the full schema.
 """
@@ -23,7 +24,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
 }
 
 
@@ -63,6 +64,8 @@ def scan_csv_day(spark: SparkSession, base: str, day: dt.date | str, feed: str)
     path = f"{base.rstrip('/')}/{day:%Y/%m/%d}"
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path.getParent().getParent().getParent()):
+        raise FileNotFoundError(f"no landing folder {base}")
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schemas.RAW_FEEDS[feed])
     return scan_csv(spark, path, feed)

@@ -1,8 +1,7 @@
 """Writing silver and gold tables so that reruns change nothing.
 
 Tables are Parquet folders (or catalog tables ``USING parquet``). Appends first
-remove every row whose key is already stored, comparing keys NULL-safely, and
-only read the stored partitions the batch touches. A table that is replaced
+remove every row whose key is already stored, comparing keys NULL-safely. A table that is replaced
 wholesale is first written as a new snapshot folder and then overwritten from
 that snapshot, so a stop between the two steps can be recovered from the
 snapshot. Columns are selected by name before every write.
@@ -16,10 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest number of distinct partition values a batch may touch before the
-# stored side is read whole instead of pruned by an explicit value list.
-MAX_PRUNED_PARTITIONS = 2000
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,48 +52,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def _touched_values(df: DataFrame, column: str) -> list | None:
-    """Distinct values of a partition column in a batch, if few enough to list."""
-    values = df.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return None
-    return [r[0] for r in values]
-
-
-def stored_rows(spark: SparkSession, path: str, schema: StructType, batch: DataFrame,
-                partition_by: str | None) -> DataFrame:
-    """The stored rows in the partitions a batch touches (all of them if unpartitioned)."""
-    stored = read_parquet(spark, path, schema)
-    if partition_by:
-        values = _touched_values(batch, partition_by)
-        if values is not None:
-            present = [v for v in values if v is not None]
-            cond = F.col(partition_by).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(partition_by).isNull()
-            stored = stored.where(cond)
-    return stored
-
-
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
                     partition_by: str | None = None) -> DataFrame:
-    """Appends the rows of ``df`` whose key is not stored yet and returns them.
+    """Appends the rows of ``df`` whose key is not stored yet and returns the whole table.
 
-    The batch is persisted while it is compared and written so that it is
-    computed once; a rerun of the same batch appends nothing.
+    Keys are compared with all that are stored, whatever partition they lie in,
+    so a row sent again with another date is not stored twice. Only the key
+    columns of the table are read.
     """
-    batch = df.persist()
-    try:
-        if path_exists(spark, path):
-            fresh = without_stored_keys(batch, stored_rows(spark, path, df.schema, batch, partition_by), keys)
-        else:
-            fresh = batch
-        writer = fresh.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-    finally:
-        batch.unpersist()
+    fresh = df
+    if path_exists(spark, path):
+        fresh = without_stored_keys(df, read_parquet(spark, path, df.schema), keys)
+    if partition_by:
+        # Rows of one partition come together first, so each gets few files; large ones are split.
+        fresh.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
     return read_parquet(spark, path, df.schema).select(*df.columns)
 
 

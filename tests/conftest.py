@@ -15,18 +15,6 @@ sys.path.insert(0, str(REPO))
 # Python workers import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(REPO), os.environ.get("PYTHONPATH")]))
 
-TABLES = ("order_feed", "price_feed", "country_feed", "pending_queue", "sale_item_history")
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, or odd beside them)."""
-    root = os.environ["TEST_DATA_DIR"]
-    path = Path(root) / name
-    if not path.exists():
-        path = Path(root).parent / name
-    return str(path)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="orderlens-tests-")
@@ -49,13 +37,3 @@ def spark():
 @pytest.fixture
 def scratch_dir(tmp_path):
     return str(tmp_path)
-
-
-def duck_views(base: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
-    return con

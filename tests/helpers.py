@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
+from pathlib import Path
 
 
 def norm(value):
@@ -25,3 +27,25 @@ def rows_of(records) -> list[tuple]:
         return tuple((x is None, str(x)) for x in r)
 
     return sorted((tuple(norm(x) for x in r) for r in records), key=key)
+
+
+TABLES = ("order_feed", "price_feed", "country_feed", "pending_queue", "sale_item_history")
+
+
+def data_dir(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, or odd beside them)."""
+    root = os.environ["TEST_DATA_DIR"]
+    path = Path(root) / name
+    if not path.exists():
+        path = Path(root).parent / name
+    return str(path)
+
+
+def duck_views(base: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+    return con

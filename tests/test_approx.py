@@ -6,7 +6,7 @@ import math
 
 from orderlens.plans import inputs, quality
 
-from conftest import data_dir, duck_views
+from helpers import data_dir, duck_views
 
 
 def rank_ok(values: list[int], v: int, p: float) -> bool:

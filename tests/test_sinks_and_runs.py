@@ -4,14 +4,14 @@ matches a run-by-run replay."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from orderlens import schemas
 from orderlens.operators import ordering
 from orderlens.plans import gold, runs, silver
 from orderlens.sources import sinks
 
-from conftest import data_dir, duck_views
-from helpers import rows_of
+from helpers import data_dir, duck_views, rows_of
 
 
 def test_load_jobs_rerun_adds_nothing(spark, scratch_dir):
@@ -60,6 +60,42 @@ def test_window_job_rerun_changes_nothing(spark, scratch_dir):
     assert (again.gold.sales.count(), again.gold.sale_items.count(), again.anomalies.count()) == counts
 
 
+def stored_content(spark, folder):
+    tables = ("sales", "sale_items", "products", "pending_queue", "order_lines", "sale_anomalies")
+    return {t: rows_of(spark.read.parquet(f"{folder}/{t}").drop("product_description").collect()) for t in tables}
+
+
+def test_repeating_an_older_run_changes_no_table(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    sent = []
+    for as_of in ("2026-03-15 12:05:00", "2026-03-20 12:05:00"):
+        runs.build_gold_window(spark, base, as_of, scratch_dir, send=lambda subject, body: sent.append(subject))
+    before = stored_content(spark, scratch_dir)
+    runs.run_window(spark, base, "2026-03-15 12:05:00", scratch_dir)
+    assert stored_content(spark, scratch_dir) == before
+    assert set(sent) <= {"Sale quantity anomalies detected"}
+
+
+def test_invoice_that_gains_a_line_has_the_sum_of_its_items(spark, scratch_dir):
+    names = spark.createDataFrame([(7, "Alpha")], "country_id int, country string")
+    day = dt.date(2026, 3, 2)
+    prices = spark.createDataFrame([(p, p, "x", Decimal(n), day) for p, n in (("A", 10), ("B", 30))], schemas.PRICE)
+    at = dt.datetime(2026, 3, 2, 9)
+    first, second = ("1", "A", 2, "c", "7-1", at), ("1", "B", 1, "c", "7-1", at)
+    for lines in ([first], [first, second], [second]):
+        batch = gold.Silver(spark.createDataFrame(lines, schemas.ORDER_LINE), names, prices, None)
+        run = gold.publish_gold(spark, batch, scratch_dir)
+    assert [r.total_price for r in run.sales.collect()] == [Decimal("50.00000")]
+    assert run.sale_items.count() == 2
+
+
+def test_key_sent_again_with_another_day_is_stored_once(spark, scratch_dir):
+    rows = [("1", "A", 2, "c", "7-1", dt.datetime(2026, 3, d, 9)) for d in (2, 3)]
+    for row in rows:
+        stored = silver.store_order_lines(spark, spark.createDataFrame([row], schemas.ORDER_LINE), scratch_dir)
+    assert [r.invoice_ts.day for r in stored.collect()] == [2]
+
+
 def replay_runs(base: str):
     """The schedule replayed run by run in DuckDB."""
     con = duck_views(base)

@@ -89,9 +89,7 @@ def test_incremental_gold_equals_batch_gold(spark, scratch_dir):
     sales.run_incremental_gold(spark, rows, state, os.path.join(scratch_dir, "checkpoint"))
     got = {(r.invoice_no, r.total_price) for r in sales.read_sales(spark, state).collect()}
     assert got == {("1", Decimal("25.00000")), ("3", Decimal("20.00000"))}
-    queue = spark.read.parquet(state.path(sales.QUEUE))
-    latest = queue.agg({"batch_id": "max"}).first()[0]
-    assert [r.invoice_no for r in queue.where(queue.batch_id == latest).collect()] == ["2"]
+    assert [r.invoice_no for r in sales.read_queue(spark, state).collect()] == ["2"]
 
 
 def test_window_revenue_ignores_arrival_order(spark, scratch_dir):
@@ -156,3 +154,40 @@ def test_incremental_scoring_carries_quantity_counts(spark, scratch_dir):
     assert flagged["4"] == (2, 48.0)
     assert flagged["3"][0] == 1 and abs(flagged["3"][1] - 2.0 * 2 ** 0.5) < 1e-9
     assert set(flagged) == {"3", "4"}
+
+
+def small_state(spark, scratch_dir, **more):
+    names = spark.createDataFrame([(7, "Alpha")], "country_id int, country string")
+    prices = spark.createDataFrame(
+        [("A", "a", "x", Decimal("10"), dt.date(2026, 3, d)) for d in (2, 3)], schemas.PRICE)
+    pending = spark.createDataFrame([("9", "A", 1, "c9", "7-1", dt.datetime(2026, 3, 2, 8))], schemas.ORDER_LINE)
+    return sales.GoldState(os.path.join(scratch_dir, "warehouse"), names, prices, pending, **more)
+
+
+def raw_orders(spark, *rows):
+    file, landed = "logs.csv", dt.datetime(2026, 3, 2, 12)
+    return spark.createDataFrame([(*r, file, landed) for r in rows], schemas.RAW_ORDER)
+
+
+def test_lines_sent_again_are_counted_once(spark, scratch_dir):
+    """Also when they come with another date; a queue that was emptied stays empty."""
+    history = spark.createDataFrame([("0", "A", "a", 2, Decimal("20"))], schemas.SALE_ITEM)
+    state = small_state(spark, scratch_dir, history=history)
+    line = ("1", "A", "2", "02/03/2026 09:00", "c1", "7-1")
+    later = ("1", "A", "2", "03/03/2026 09:00", "c1", "7-1")
+    for batch, rows in enumerate([[line], [line], [later]]):
+        sales.process_batch(spark, raw_orders(spark, *rows), batch, state, score=True)
+    assert sorted((r.invoice_no, r.total_price) for r in sales.read_sales(spark, state).collect()) == [
+        ("1", Decimal("20.00000")), ("9", Decimal("10.00000"))]
+    assert spark.read.parquet(state.path(sales.ORDER_LINES)).count() == 1
+    assert spark.read.parquet(state.path(sales.BATCH_COUNTS)).agg({"n": "sum"}).first()[0] == 2
+    assert sales.read_queue(spark, state).count() == 0
+
+
+def test_short_csv_line_is_kept_and_missing_folder_is_an_error(spark, scratch_dir):
+    write_file(os.path.join(scratch_dir, "2026/03/02"), "logs_20260302_100000.csv", [
+        ORDER_HEADER, "1,A,2,02/03/2026 09:00,c1,7-1", "2,A"], 1_700_000_000)
+    rows = csv_source.scan_csv_day(spark, scratch_dir, "2026-03-02", "order").collect()
+    assert sorted((r.invoice_no, r.quantity) for r in rows) == [("1", "2"), ("2", None)]
+    with pytest.raises(FileNotFoundError):
+        csv_source.scan_csv_day(spark, os.path.join(scratch_dir, "none"), "2026-03-02", "order")
