@@ -42,11 +42,14 @@ def _apart(a: str, b: str) -> str:
 
 
 def _may_be_similar(a: str, b: str) -> str:
-    """Whether two sets with a word in common, at these places among their words, may be similar."""
+    """Whether two sets may be similar if the word at these places is the first that they have in common.
+
+    Every similar pair passes at its first common word.
+    """
     common = f"({SIMILARITY / (1 + SIMILARITY)} * ({a}.n + {b}.n) - 1e-6)"
     return (
         f"least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n) - 1e-6"
-        f" AND least({a}.at, {b}.at) + least({a}.n - {a}.at, {b}.n - {b}.at) >= {common}"
+        f" AND least({a}.n - {a}.at, {b}.n - {b}.at) >= {common}"
         f" AND {_apart(a, b)} <= {a}.n + {b}.n - 2 * {common}"
     )
 
@@ -98,10 +101,10 @@ def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") ->
     )
 
 
-def _entries(sets: DataFrame, *more: str) -> DataFrame:
+def _entries(sets: DataFrame) -> DataFrame:
     """Each set under each of its rarest words; ``s`` tells the set, its place first."""
-    entries = sets.select("id", "pos", "n", "odd", "even", *more, F.posexplode("rarest").alias("at", "word"))
-    return entries.select("word", F.struct("id", "pos", "n", "at", "odd", "even", *more).alias("s"))
+    entries = sets.select("id", "pos", "n", "odd", "even", F.posexplode("rarest").alias("at", "word"))
+    return entries.select("word", F.struct("id", "pos", "n", "at", "odd", "even").alias("s"))
 
 
 def _best_candidates(pairs: DataFrame) -> DataFrame:
@@ -131,12 +134,10 @@ def first_candidates(sets: DataFrame) -> DataFrame:
 
 def other_candidates(sets: DataFrame, open_places: DataFrame) -> DataFrame:
     """All pairs that may be similar for the sets at ``open_places``."""
-    later = _entries(sets.join(open_places, ["id", "pos"], "left_semi"), "rarest").withColumnRenamed("s", "b")
-    earlier = _marked(_entries(sets, "rarest"), "word", _marks(later, "word")).withColumnRenamed("s", "a")
-    # Sets with several rare words in common meet under each, but count once.
-    once = "array_intersect(a.rarest, b.rarest)[0] = word"
-    pairs = earlier.join(later, "word").where(f"CASE WHEN a < b AND {_may_be_similar('a', 'b')} THEN {once} ELSE false END")
-    return pairs.selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b")
+    later = _entries(sets.join(open_places, ["id", "pos"], "left_semi")).withColumnRenamed("s", "b")
+    earlier = _marked(_entries(sets), "word", _marks(later, "word")).withColumnRenamed("s", "a")
+    pairs = earlier.join(later, "word").where(f"a < b AND {_may_be_similar('a', 'b')}")
+    return pairs.selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b").distinct()
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
