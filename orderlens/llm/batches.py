@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text handled at once. A single longer text forms a piece of its own.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 Compute = Callable[[pa.Array], list]
 
