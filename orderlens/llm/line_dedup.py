@@ -7,8 +7,8 @@ exact set-similarity join:
 * Words are ordered by rarity, the same way everywhere. Similar sets share a
   word among the first few of each (the prefix), which are rare, so only sets
   that meet in a prefix word are compared.
-* A pair is dropped early if its sizes, the places of the shared word, or 128-bit
-  parities of the sets show that too few words can be common.
+* A pair is dropped early if its sizes, the places of the shared word, or
+  parities of the sets (64 or 128 bits) show that too few words can be common.
 * The rest are verified on the whole sets.
 
 Words are what stands between blanks or tabs, in lower case. The join carries
@@ -30,6 +30,8 @@ from orderlens.session import materialize
 
 SIMILARITY = 0.8
 
+#: Sets of so many words at most have parities of 64 bits only.
+SHORT = 60
 #: Hash buckets for counting words. A word is taken to be as common as its bucket.
 BUCKETS = 1 << 16
 #: Numbers of 64 bits that mark which rows a later step needs. More rows than bits only mean less sifting.
@@ -38,7 +40,10 @@ MARKS = 1 << 17
 
 def _apart(a: str, b: str) -> str:
     """At least so many words are in one of two sets only."""
-    return f"(bit_count({a}.odd ^ {b}.odd) + bit_count({a}.even ^ {b}.even))"
+    return (
+        f"CASE WHEN least({a}.n, {b}.n) > {SHORT} THEN bit_count({a}.odd ^ {b}.odd) + bit_count({a}.even ^ {b}.even)"
+        f" ELSE bit_count({a}.odd ^ {b}.odd ^ {a}.even ^ {b}.even) END"
+    )
 
 
 def _may_be_similar(a: str, b: str) -> str:
@@ -46,9 +51,10 @@ def _may_be_similar(a: str, b: str) -> str:
 
     Every similar pair passes at its first common word.
     """
-    common = f"({SIMILARITY / (1 + SIMILARITY)} * ({a}.n + {b}.n) - 1e-6)"
+    # D: doubles, as decimals would take most of the join's time.
+    common = f"({SIMILARITY / (1 + SIMILARITY)}D * ({a}.n + {b}.n) - 1e-6D)"
     return (
-        f"least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n) - 1e-6"
+        f"least({a}.n, {b}.n) >= {SIMILARITY}D * greatest({a}.n, {b}.n) - 1e-6D"
         f" AND least({a}.n - {a}.at, {b}.n - {b}.at) >= {common}"
         f" AND {_apart(a, b)} <= {a}.n + {b}.n - 2 * {common}"
     )
@@ -85,18 +91,23 @@ def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") ->
     level = _table(counts.select("slot", F.expr("shiftleft(cast(2 * log2(count) as long), 56)").alias("value")), BUCKETS)
     split = _lines(docs, id_column, text).select("id", "pos", F.array_remove(F.split("line", " "), "").alias("line"))
     # A word's number: how common it is, then its hash.
-    number = f"level[cast(xxhash64(w) & {BUCKETS - 1} as int)] | shiftrightunsigned(xxhash64(w), 8)"
+    number = f"coalesce(level[cast(xxhash64(w) & {BUCKETS - 1} as int)], 0L) | shiftrightunsigned(xxhash64(w), 8)"
     numbers = split.where("size(line) > 0").withColumn("level", level).select(
         "id", "pos", F.sort_array(F.array_distinct(F.expr(f"transform(line, w -> {number})"))).alias("words")
     )
-    parity = "(all, w) -> all ^ shiftleft(cast(shiftrightunsigned(w, 6) & 1L = {} as long), cast(w & 63 as int))"
-    return numbers.select(
+    # Bit k tells whether an odd number of words end in k. Of long sets, ``odd`` has the words with bit 6 alone.
+    every = "aggregate(words, 0L, (x, w) -> x ^ shiftleft(1L, cast(w & 63 as int)))"
+    odd = "aggregate(words, 0L, (x, w) -> x ^ shiftleft(shiftrightunsigned(w, 6) & 1L, cast(w & 63 as int)))"
+    parities = numbers.withColumn("every", F.expr(every)).withColumn(
+        "odd", F.expr(f"CASE WHEN size(words) > {SHORT} THEN {odd} ELSE every END")
+    )
+    return parities.select(
         "id",
         "pos",
         F.xxhash64("words").alias("set_id"),
         F.size("words").alias("n"),
-        F.expr(f"aggregate(words, 0L, {parity.format(1)})").alias("odd"),
-        F.expr(f"aggregate(words, 0L, {parity.format(0)})").alias("even"),
+        "odd",
+        F.expr("every ^ odd").alias("even"),
         F.expr(f"slice(words, 1, size(words) - cast(ceil({SIMILARITY} * size(words) - 1e-6) as int) + 1)").alias("rarest"),
     )
 
