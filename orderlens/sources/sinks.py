@@ -73,7 +73,7 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: Sequenc
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replaces only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(path))
 
 

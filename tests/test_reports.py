@@ -10,8 +10,10 @@ from decimal import Decimal
 
 import pytest
 
-from helpers import rows_of
+from helpers import data_dir, rows_of
 from orderlens.operators import reports
+from orderlens.plans import gold
+from orderlens.plans import reports as jobs
 
 SALES = "invoice_no string, customer_id string, country string, region string, invoice_ts timestamp, total_price decimal(38,5)"
 ITEMS = "invoice_no string, stock_code string, quantity int, price decimal(38,5), customer_id string"
@@ -125,3 +127,20 @@ def test_questions_about_prices(prices):
     (only,) = reports.price_volatility(changes).collect()
     assert (only.stock_code, only.n_changes, only.max_abs_pct) == ("A", 2, 50.0)
     assert only.stddev_pct == pytest.approx(49.4975, abs=1e-4)
+
+
+def test_stored_gold_answers_as_the_feeds_do(spark, tmp_path):
+    base, gold_dir = data_dir("sf0.001"), str(tmp_path / "gold")
+    gold.build_sales(spark, base, gold_dir)
+    for job in (
+        jobs.spend_by_country,
+        jobs.activity_by_hour,
+        jobs.customer_invoice_history,
+        jobs.items_per_order,
+        jobs.customer_articles,
+        jobs.product_daily_revenue,
+        jobs.price_change_pct,
+    ):
+        stored, built = job(spark, base, gold_dir=gold_dir), job(spark, base)
+        assert stored.columns == built.columns
+        assert rows_of(stored.collect()) == rows_of(built.collect()), job.__name__
