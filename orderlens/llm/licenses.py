@@ -1,11 +1,10 @@
 """Finding licence wordings in texts through a positional index of their rare words.
 
-Each wording is entered under the two of its words that the fewest documents
-contain. A text that has the rarer one gives possible starts of the wording; the
-second must stand at the right distance from it, and then the wording's key
-phrase must stand at its place word for word. The other words may differ, and
-the share of them that agree is the score. Three short phrases are also counted
-wherever they stand.
+Each wording is entered under the word of its key phrase that the fewest
+documents contain. Every place of that word in a text is a possible place of the
+wording, and the key phrase must stand there word for word. The other words may
+differ, be left out or be added; the share of all words that agree is the score.
+Three short phrases are also counted wherever they stand.
 
 Words are runs of letters, digits and characters beyond ASCII, in lower case. A
 NULL or empty text has no words and no labels. All work is done by built-in
@@ -23,6 +22,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: How many places a word may be off, for words left out or added between it and the key phrase.
+SHIFT = 2
+
 #: Phrases counted at every place, and their labels.
 PHRASES = {
     "cc by": "cc-by",
@@ -84,15 +86,19 @@ def _phrase_places(words: Column, phrase: str) -> Column:
 
 
 def _coverage(words: Column, wording: Wording, frequency: dict[str, int]) -> Column:
-    """The largest share of the wording's words that agree wherever it is found, or NULL."""
+    """The largest share of the wording's words that agree wherever its key phrase stands, or NULL."""
     own, key = wording.text.split(), wording.key.split()
     at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
-    rare, second = sorted(range(len(own)), key=lambda i: (frequency.get(own[i], 0), -len(own[i]), i))[:2]
-    starts = F.filter(
-        F.transform(_places(words, own[rare]), lambda i: i - rare),
-        lambda s: F.coalesce(F.get(words, s + second) == own[second], F.lit(False)) & _stands(words, key, s + at),
-    )
-    agree = lambda s: reduce(lambda a, b: a + b, [F.coalesce((F.get(words, s + n) == w).cast("int"), F.lit(0)) for n, w in enumerate(own)])
+    rare = min(range(len(key)), key=lambda i: (frequency.get(key[i], 0), -len(key[i]), i))
+    starts = F.filter(F.transform(_places(words, key[rare]), lambda i: i - rare), lambda k: _stands(words, key, k))
+
+    def agrees(k: Column, n: int) -> Column:
+        # On its own side of the key phrase, a word may stand up to SHIFT places off.
+        low, high = (n - at - SHIFT, min(n - at + SHIFT, -1)) if n < at else (max(n - at - SHIFT, len(key)), n - at + SHIFT)
+        return reduce(lambda a, b: a | b, [F.coalesce(F.get(words, k + d) == own[n], F.lit(False)) for d in range(low, high + 1)]).cast("int")
+
+    others = [n for n in range(len(own)) if not at <= n < at + len(key)]
+    agree = lambda k: reduce(lambda a, b: a + b, [agrees(k, n) for n in others], F.lit(len(key)))
     return F.array_max(F.transform(starts, agree)) / len(own)
 
 
