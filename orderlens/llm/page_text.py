@@ -3,7 +3,8 @@
 A page is cut into blocks of text, each with its place: inside the article,
 inside a part that is never the article (menus, headers, footers, sidebars,
 notices, adverts, forms, comments), or neither. Pages that mark their article
-yield its blocks. On others the unmarked text is searched for what the site
+yield its blocks; an element around the article is never such a part, whatever
+its class. On others the unmarked text is searched for what the site
 repeats: the words outside articles of all pages of a host form one stream, and
 every run of ``RUN`` or more words found on ``PAGES`` or more different pages is
 boilerplate. Runs that are the page's own stay.
@@ -58,17 +59,67 @@ _PART_NAMES = set(
 )
 
 
-def _place(name: str, rest: str, inside: int) -> int:
-    """The place of text in an element, given that of the element around it."""
-    if inside == OTHER_PART or name in _PARTS or (name == "header" and inside != ARTICLE):
+def _names(rest: str) -> set[str]:
+    return {word for found in _NAMES.findall(rest) for word in "".join(found).lower().split()} if "=" in rest else set()
+
+
+def _names_part(named: set[str]) -> bool:
+    return bool(named & _PART_NAMES or {re.split("[-_]", word)[0] for word in named} & _PART_NAMES)
+
+
+def _place(name: str, rest: str, inside: int, wraps: bool) -> int:
+    """The place of text in an element, given that of the element around it and whether it wraps the main text."""
+    if inside == OTHER_PART or (name in _PARTS and not (wraps and name == "form")) or (name == "header" and inside != ARTICLE):
         return OTHER_PART
-    if "=" in rest:
-        named = {word for found in _NAMES.findall(rest) for word in "".join(found).lower().split()}
-        if named & _PART_NAMES or {re.split("[-_]", word)[0] for word in named} & _PART_NAMES:
-            return OTHER_PART
-        if "main" in named and name != "body":
-            return ARTICLE
-    return ARTICLE if name in ("article", "main") else inside
+    if name in ("html", "body"):
+        return inside
+    named = _names(rest)
+    if not wraps and _names_part(named):
+        return OTHER_PART
+    return ARTICLE if name in ("article", "main") or "main" in named else inside
+
+
+def _tags(page: str) -> list[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; silent elements end after their content."""
+    found, at = [], 0
+    while markup := _MARKUP.search(page, at):
+        at = markup.end()
+        name = (markup["name"] or "").lower()
+        if name in _SILENT and not markup["close"]:
+            # The body starts where the head ends, also if nothing closes the head.
+            ending = re.compile(rf"</{re.escape(name)}\b[^>]*>" + (r"|(?=<body\b)" if name == "head" else ""), re.IGNORECASE).search(page, at)
+            at = ending.end() if ending else len(page)
+        found.append((markup.start(), at, name, bool(markup["close"]), markup["rest"] or ""))
+    return found
+
+
+def _wrappers(tags: list[tuple[int, int, str, bool, str]]) -> set[int]:
+    """Where the elements start that hold the main element or the longest article, or else the first heading.
+
+    Their names tell how the page is laid out ("sidebar-first"), not what they hold.
+    """
+    stack: list[tuple[str, int]] = []
+    around: dict[str, set[int]] = {}
+    articles: dict[int, set[int]] = {}
+    sizes: dict[int, int] = {}
+    for start, end, name, closes, rest in tags:
+        if closes:
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            if depth is not None:
+                sizes |= {at: end - at for _, at in stack[depth:] if at in articles}
+                del stack[depth:]
+        elif name and name not in _VOID | _SILENT | _INLINE:
+            outer = {at for _, at in stack}
+            if name == "main" or ("main" in rest.lower() and name not in ("html", "body") and "main" in _names(rest)):
+                around.setdefault("main", outer | {start})
+            elif name == "article" and not _names_part(_names(rest)):
+                articles[start] = outer | {start}
+            elif name == "h1":
+                around.setdefault("h1", outer)
+            stack.append((name, start))
+    if articles:
+        around["article"] = articles[max(articles, key=lambda at: sizes.get(at, tags[-1][1] - at))]
+    return around.get("main", set()) | around.get("article", set()) or around.get("h1", set())
 
 
 def blocks(page: str) -> list[tuple[str, int]]:
@@ -77,6 +128,8 @@ def blocks(page: str) -> list[tuple[str, int]]:
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
     place, at = UNMARKED, 0
+    tags = _tags(page)
+    wrappers = _wrappers(tags)
 
     def end_block() -> None:
         text = " ".join(html_references.unescape("".join(parts)).split())
@@ -84,29 +137,24 @@ def blocks(page: str) -> list[tuple[str, int]]:
             found.append((text, place))
         parts.clear()
 
-    while markup := _MARKUP.search(page, at):
-        parts.append(page[at : markup.start()])
-        at = markup.end()
-        name = (markup["name"] or "").lower()
+    for start, end, name, closes, rest in tags:
+        parts.append(page[at:start])
+        at = end
         if not name:
             continue
         if name not in _INLINE:
             end_block()
         elif name == "br":
             parts.append(" ")
-        if markup["close"]:
+        if closes:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 if place != stack[depth][1]:
                     end_block()
                 place = stack[depth][1]
                 del stack[depth:]
-        elif name in _SILENT:
-            # The body starts where the head ends, also if nothing closes the head.
-            ending = re.compile(rf"</{re.escape(name)}\b[^>]*>" + (r"|(?=<body\b)" if name == "head" else ""), re.IGNORECASE).search(page, at)
-            at = ending.end() if ending else len(page)
-        elif name not in _VOID and not (name in _INLINE and "=" not in markup["rest"]):
-            inner = _place(name, markup["rest"], place)
+        elif name not in _VOID | _SILENT and not (name in _INLINE and "=" not in rest):
+            inner = _place(name, rest, place, start in wrappers)
             if inner != place:
                 end_block()
             stack.append((name, place))
