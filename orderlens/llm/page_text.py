@@ -5,12 +5,14 @@ inside a part that is never the article (menus, headers, footers, sidebars,
 notices, adverts, forms, comments), or neither. Pages that mark their article
 yield its blocks; an element around the article is never such a part, whatever
 its class. On others the unmarked text is searched for what the site
-repeats: the words outside articles of all pages of a host form one stream, and
-every run of ``RUN`` or more words found on ``PAGES`` or more different pages is
-boilerplate. Runs that are the page's own stay.
-
-The runs are those a suffix array of the host's stream would show. Its suffixes
-are cut to ``RUN`` words and grouped instead of sorted whole, because any longer
+repeats: the words outside articles form one stream for each page, and a run of
+``RUN`` words is repeated if it stands on ``PAGES`` or more different pages of
+the host that are at least ``SHARE`` of them. Near copies of a page count as one
+page. A block goes if such runs cover it whole; all others stay as they are, so
+no sentence loses a common phrase.
+
+The runs are those a suffix array of the host's streams would show. Suffixes are
+cut to ``RUN`` words and grouped instead of sorted whole, because any longer
 repeated run is covered by repeated runs of that length; so no task has to hold
 a whole host. Text inside an article is never searched, since articles quote
 each other.
@@ -25,16 +27,21 @@ from __future__ import annotations
 import html as html_references
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.batches import add_columns
+from orderlens.llm.sketches import count_copies_once, sketches
 from orderlens.session import materialize
 
 RUN = 5
 PAGES = 3
+SHARE = 0.1
+#: Bands of the sketches that tell near copies of a page, few as pages of a site have much in common.
+COPY_BANDS = 6
 
 ARTICLE, OTHER_PART, UNMARKED = 0, 1, 2
 
@@ -164,6 +171,31 @@ def blocks(page: str) -> list[tuple[str, int]]:
     return found
 
 
+def _stream_places(page: list[tuple[str, int]]) -> list[dict]:
+    """The blocks, with the place and number of their words in the page's stream."""
+    found, at = [], 0
+    for text, place in page:
+        n = text.count(" ") + 1
+        found.append({"text": text, "place": place, "at": at, "n": n})
+        at += n * (place != ARTICLE)
+    return found
+
+
+def _page_sketches(pages: list[list[tuple[str, int]]]) -> pa.Array:
+    words = [[w for text, place in page if place != OTHER_PART for w in text.split(" ")] for page in pages]
+    owner = np.repeat(np.arange(len(pages)), [len(x) for x in words])
+    return sketches(pa.array([w for x in words for w in x], pa.string()).dictionary_encode(), owner, len(pages), COPY_BANDS)
+
+
+def _repeated_runs(streams: DataFrame, pages: DataFrame) -> DataFrame:
+    """The runs that each host repeats on a substantial share of its different pages."""
+    different = count_copies_once(pages, "_sketch", COPY_BANDS, "_host", ["_page"])
+    runs = streams.join(different.select("_page"), "_page", "left_semi").select("_host", F.explode(F.array_distinct("runs")).alias("run"))
+    sizes = different.groupBy("_host").agg(F.count("*").alias("pages"))
+    counted = runs.groupBy("_host", "run").count().where(f"count >= {PAGES}")
+    return counted.join(sizes, "_host").where(f"count >= {SHARE}D * pages").select("_host", "run")
+
+
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", keep: list[str] | None = None) -> DataFrame:
     """Adds ``text``, the main text of each page."""
     spark = pages.sparkSession
@@ -171,38 +203,34 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", keep: l
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = [blocks(x) for x in texts.to_pylist()]
-        kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.int32())]))
-        return [pa.array([[{"text": t, "place": p} for t, p in page] for page in found], kind)]
+        kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.int32()), ("at", pa.int32()), ("n", pa.int32())]))
+        return [pa.array([_stream_places(page) for page in found], kind), _page_sketches(found)]
 
-    field = T.StructField("_blocks", T.ArrayType(T.StructType().add("text", T.StringType()).add("place", T.IntegerType())))
+    block = T.StructType().add("text", T.StringType()).add("place", T.IntegerType()).add("at", T.IntegerType()).add("n", T.IntegerType())
+    fields = [T.StructField("_blocks", T.ArrayType(block)), T.StructField("_sketch", T.ArrayType(T.LongType()))]
     host = F.lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
-    parsed = add_columns(pages.withColumn("_host", host), lambda: compute, [field], html, [*kept, "_host"])
+    parsed = add_columns(pages.withColumn("_host", host), lambda: compute, fields, html, [*kept, "_host"])
     parsed = materialize(spark, parsed.withColumn("_page", F.monotonically_increasing_id()), "pages")
     marked = F.exists("_blocks", lambda b: b["place"] == ARTICLE)
-    article = F.filter("_blocks", lambda b: b["place"] == ARTICLE)
+    main = F.filter("_blocks", lambda b: b["place"] == F.when(marked, ARTICLE).otherwise(UNMARKED))
+    search = F.exists(main, lambda b: b["place"] != ARTICLE)
 
     outside = F.filter("_blocks", lambda b: b["place"] != ARTICLE)
     words = F.split(F.array_join(F.transform(outside, lambda b: b["text"]), " "), " ")
-    streams = parsed.select("_page", "_host", (~marked).alias("search"), F.xxhash64("_blocks").alias("content"), words.alias("words"))
-    runs = streams.where(F.size("words") >= RUN).select(
-        "_page", "_host", "search", "content",
-        F.posexplode(F.expr(f"transform(sequence(1, size(words) - {RUN - 1}), i -> xxhash64(slice(words, i, {RUN})))")).alias("at", "run"),
+    streams = parsed.select("_page", "_host", search.alias("search"), words.alias("words")).where(F.size("words") >= RUN).select(
+        "_page", "_host", "search",
+        F.expr(f"transform(sequence(1, greatest(1, size(words) - {RUN - 1})), i -> xxhash64(slice(words, i, {RUN})))").alias("runs"),
     )
-    repeated = runs.groupBy("_host", "run", "content").agg(F.lit(1)).groupBy("_host", "run").count().where(f"count >= {PAGES}")
     covered = (
-        runs.where("search")
-        .join(repeated, ["_host", "run"])
+        streams.where("search")
+        .select("_page", "_host", F.posexplode("runs").alias("at", "run"))
+        .join(_repeated_runs(streams, parsed), ["_host", "run"])
         .groupBy("_page")
-        .agg(F.flatten(F.collect_set(F.expr(f"sequence(at, at + {RUN - 1})"))).alias("covered"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.expr(f"sequence(at, at + {RUN - 1})")))).alias("_covered"))
     )
 
-    unmarked = parsed.where(~marked).join(covered, "_page", "left").withColumn("_covered", F.array_distinct(F.coalesce("covered", F.array().cast("array<int>"))))
-    # Each block's words with their positions in the page's stream.
-    own = F.expr(
-        f"""filter(transform(_blocks, (b, k) -> struct(b.place AS place, array_join(transform(array_except(
-              sequence(0, size(split(b.text, ' ')) - 1),
-              transform(_covered, c -> c - aggregate(slice(_blocks, 1, k), 0, (n, x) -> n + size(split(x.text, ' '))))
-            ), i -> split(b.text, ' ')[i]), ' ') AS text)), b -> b.place = {UNMARKED} AND b.text <> '')"""
-    )
     join = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n").alias("text")
-    return parsed.where(marked).select(*kept, join(article)).union(unmarked.select(*kept, join(own)))
+    own = F.filter("_main", lambda b: (b["place"] == ARTICLE) | F.col("_covered").isNull() | (
+        F.size(F.array_except(F.sequence(b["at"], b["at"] + b["n"] - 1), F.col("_covered"))) > 0))
+    searched = parsed.where(search).select(*kept, "_page", main.alias("_main")).join(covered, "_page", "left")
+    return parsed.where(~search).select(*kept, join(main)).union(searched.select(*kept, join(own)))
