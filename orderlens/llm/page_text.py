@@ -4,8 +4,9 @@ A page is cut into blocks of text, each with its place: inside the article,
 inside a part that is never the article (menus, headers, footers, sidebars,
 notices, adverts, forms, comments), or neither. Pages that mark their article
 yield its blocks; an element around the article is never such a part, whatever
-its class. On others the unmarked text is searched for what the site
-repeats: the words outside articles form one stream for each page, and a run of
+its class. Of others the unmarked text is taken. What is not in an article's
+paragraphs or headings, on pages of either kind, is searched for what the site
+repeats: the words outside these form one stream for each page, and a run of
 ``RUN`` words is repeated if it stands on ``PAGES`` or more different pages of
 the host that are at least ``SHARE`` of them. Near copies of a page count as one
 page. A block goes if such runs cover it whole; all others stay as they are, so
@@ -14,7 +15,7 @@ no sentence loses a common phrase.
 The runs are those a suffix array of the host's streams would show. Suffixes are
 cut to ``RUN`` words and grouped instead of sorted whole, because any longer
 repeated run is covered by repeated runs of that length; so no task has to hold
-a whole host. Text inside an article is never searched, since articles quote
+a whole host. An article's paragraphs are never searched, since articles quote
 each other.
 
 Character references are decoded, white space inside a block becomes one space,
@@ -43,7 +44,7 @@ SHARE = 0.1
 #: Bands of the sketches that tell near copies of a page, few as pages of a site have much in common.
 COPY_BANDS = 6
 
-ARTICLE, OTHER_PART, UNMARKED = 0, 1, 2
+ARTICLE, OTHER_PART, UNMARKED, LOOSE = 0, 1, 2, 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,6 +59,8 @@ _SILENT = {"head", "script", "style", "noscript", "template", "title", "textarea
 #: Elements that do not end a block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold an article's own sentences. Its other text (``LOOSE``) may belong to the site.
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 _PARTS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select"}
 #: Class names, ids and roles of parts that are not the article; also as the first word of a hyphenated name.
 _PART_NAMES = set(
@@ -134,14 +137,14 @@ def blocks(page: str) -> list[tuple[str, int]]:
     found: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
-    place, at = UNMARKED, 0
+    place, at, prose = UNMARKED, 0, False
     tags = _tags(page)
     wrappers = _wrappers(tags)
 
     def end_block() -> None:
         text = " ".join(html_references.unescape("".join(parts)).split())
         if text:
-            found.append((text, place))
+            found.append((text, LOOSE if place == ARTICLE and not prose else place))
         parts.clear()
 
     for start, end, name, closes, rest in tags:
@@ -151,6 +154,7 @@ def blocks(page: str) -> list[tuple[str, int]]:
             continue
         if name not in _INLINE:
             end_block()
+            prose = name in _PROSE and not closes
         elif name == "br":
             parts.append(" ")
         if closes:
@@ -211,8 +215,8 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", keep: l
     host = F.lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
     parsed = add_columns(pages.withColumn("_host", host), lambda: compute, fields, html, [*kept, "_host"])
     parsed = materialize(spark, parsed.withColumn("_page", F.monotonically_increasing_id()), "pages")
-    marked = F.exists("_blocks", lambda b: b["place"] == ARTICLE)
-    main = F.filter("_blocks", lambda b: b["place"] == F.when(marked, ARTICLE).otherwise(UNMARKED))
+    marked = F.exists("_blocks", lambda b: b["place"].isin(ARTICLE, LOOSE))
+    main = F.filter("_blocks", lambda b: F.when(marked, b["place"].isin(ARTICLE, LOOSE)).otherwise(b["place"] == UNMARKED))
     search = F.exists(main, lambda b: b["place"] != ARTICLE)
 
     outside = F.filter("_blocks", lambda b: b["place"] != ARTICLE)

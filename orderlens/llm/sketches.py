@@ -52,6 +52,6 @@ def count_copies_once(texts: DataFrame, sketch: str, bands: int, group: str, val
 
     Texts that agree in their sketch and all values are one text.
     """
-    banded = texts.select(group, F.struct(sketch, *values).alias("text"), F.posexplode(sketch).alias("band", "key"))
+    banded = texts.select(group, F.struct(F.xxhash64(sketch).alias("_hash"), *values).alias("text"), F.posexplode(sketch).alias("band", "key"))
     first = banded.groupBy(group, "band", "key").agg(F.min("text").alias("text"))
-    return first.groupBy(group, "text").count().where(F.col("count") == bands).select(group, "text.*").drop(sketch)
+    return first.groupBy(group, "text").count().where(F.col("count") == bands).select(group, "text.*").drop("_hash")
