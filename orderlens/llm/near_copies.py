@@ -131,8 +131,12 @@ def near_copy_groups(fingerprints: DataFrame, radius: int = 2, id_column: str =
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keeps one text of each group of near copies: the one with the smallest id, once."""
+    """Keeps one text of each group of near copies: the one with the smallest id, once.
+
+    Rows without an id cannot be told apart by it, so all of them stay.
+    """
     spark = docs.sparkSession
+    unnamed, docs = docs.where(F.col(id_column).isNull()), docs.where(F.col(id_column).isNotNull())
     marked = materialize(spark, add_fingerprints(docs, shingle_words, text, keep=[id_column]), "texts")
     kept = near_copy_groups(marked, radius, id_column).where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column]).select(unnamed.columns).union(unnamed)
