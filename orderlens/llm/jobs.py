@@ -10,12 +10,15 @@ from orderlens.llm import (
     languages,
     licenses,
     line_dedup,
+    minmax_copies,
     near_copies,
     page_text,
     quality_classifier,
     quality_rules,
     segmentation,
+    spelling,
     urls,
+    vector_codes,
 )
 from orderlens.llm.linear import held_out
 from orderlens.session import materialize
@@ -91,3 +94,22 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     texts = page_text.extract_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with mostly the same word shingles, and whether it stands for the group."""
+    linked = minmax_copies.link_copies(read_table(spark, folder, "documents"))
+    return linked.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, with a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = vector_codes.codebooks_digest(codebooks)
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with the word that it is a variant of."""
+    words = spelling.count_words(read_table(spark, folder, "documents"))
+    return spelling.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")

@@ -23,9 +23,10 @@ is done by built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.marks import marked, marks, slot_table
 from orderlens.session import materialize
 
 SIMILARITY = 0.8
@@ -34,8 +35,6 @@ SIMILARITY = 0.8
 SHORT = 60
 #: Hash buckets for counting words. A word is taken to be as common as its bucket.
 BUCKETS = 1 << 16
-#: Numbers of 64 bits that mark which rows a later step needs. More rows than bits only mean less sifting.
-MARKS = 1 << 17
 
 
 def _apart(a: str, b: str) -> str:
@@ -65,30 +64,11 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(clean, "\n")).alias("pos", "line"))
 
 
-def _table(numbers: DataFrame, size: int) -> Column:
-    """The ``value`` of each ``slot`` from 0 to ``size`` - 1 (0 if it has none) as one array, usable in any query."""
-    every = numbers.sparkSession.range(size).withColumnRenamed("id", "slot").join(numbers, "slot", "left")
-    filled = F.struct("slot", F.coalesce("value", F.lit(0).cast("long")).alias("value"))
-    return every.agg(F.sort_array(F.collect_list(filled)).alias("x")).select("x.value").scalar()
-
-
-def _marks(rows: DataFrame, hashed: str) -> Column:
-    slots = rows.select(F.expr(hashed).alias("h")).groupBy(F.expr(f"cast(h & {MARKS - 1} as int)").alias("slot"))
-    return _table(slots.agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(h, 58) as int)))").alias("value")), MARKS)
-
-
-def _marked(rows: DataFrame, hashed: str, marks: Column, marked: bool = True) -> DataFrame:
-    """The rows whose hash is marked, and a few others; or all the rest."""
-    kept = rows.withColumn("_h", F.expr(hashed)).withColumn("_marks", marks)
-    bit = f"shiftrightunsigned(_marks[cast(_h & {MARKS - 1} as int)], cast(shiftrightunsigned(_h, 58) as int)) & 1L"
-    return kept.where(f"({bit}) = {int(marked)}").drop("_h", "_marks")
-
-
 def word_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """For each line with words: the set's hash, size and parities, and its rarest words as numbers."""
     words = docs.select(F.explode(F.split(F.lower(text), " ")).alias("w"))
     counts = words.groupBy(F.expr(f"cast(xxhash64(w) & {BUCKETS - 1} as int)").alias("slot")).count()
-    level = _table(counts.select("slot", F.expr("shiftleft(cast(2 * log2(count) as long), 56)").alias("value")), BUCKETS)
+    level = slot_table(counts.select("slot", F.expr("shiftleft(cast(2 * log2(count) as long), 56)").alias("value")), BUCKETS)
     split = _lines(docs, id_column, text).select("id", "pos", F.array_remove(F.split("line", " "), "").alias("line"))
     # A word's number: how common it is, then its hash.
     number = f"coalesce(level[cast(xxhash64(w) & {BUCKETS - 1} as int)], 0L) | shiftrightunsigned(xxhash64(w), 8)"
@@ -146,7 +126,7 @@ def first_candidates(sets: DataFrame) -> DataFrame:
 def other_candidates(sets: DataFrame, open_places: DataFrame) -> DataFrame:
     """All pairs that may be similar for the sets at ``open_places``."""
     later = _entries(sets.join(open_places, ["id", "pos"], "left_semi")).withColumnRenamed("s", "b")
-    earlier = _marked(_entries(sets), "word", _marks(later, "word")).withColumnRenamed("s", "a")
+    earlier = marked(_entries(sets), "word", marks(later, "word")).withColumnRenamed("s", "a")
     pairs = earlier.join(later, "word").where(f"a < b AND {_may_be_similar('a', 'b')}")
     return pairs.selectExpr("a.id AS id_a", "a.pos AS pos_a", "b.id AS id_b", "b.pos AS pos_b").distinct()
 
@@ -155,7 +135,7 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The later places of those pairs whose whole word sets are similar."""
     spark = pairs.sparkSession
     ends = pairs.selectExpr("id_a AS id", "pos_a AS pos").union(pairs.selectExpr("id_b", "pos_b"))
-    wanted = _marked(lines, "xxhash64(id, pos)", _marks(ends, "xxhash64(id, pos)"))
+    wanted = marked(lines, "xxhash64(id, pos)", marks(ends, "xxhash64(id, pos)"))
     hashes = F.expr("array_distinct(transform(array_remove(split(line, ' '), ''), w -> xxhash64(w)))")
     words = materialize(spark, wanted.select("id", "pos", hashes.alias("words")), "words")
     both = pairs.join(words.toDF("id_a", "pos_a", "x"), ["id_a", "pos_a"]).join(words.toDF("id_b", "pos_b", "y"), ["id_b", "pos_b"])
@@ -189,15 +169,15 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     gone = repeated_lines(docs, id_column, text)
     order = [*[c for c in docs.columns if c != "removed_lines"], "removed_lines"]
     ids, rows = f"xxhash64({id_column})", docs.drop("removed_lines")
-    marks = _marks(gone, ids)
+    changed = marks(gone, ids)
     lines = F.split(text, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     left = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
     # Documents that keep all their lines need not be moved to be joined.
-    touched = _marked(rows, ids, marks).join(gone, id_column, "left").withColumn(
+    touched = marked(rows, ids, changed).join(gone, id_column, "left").withColumn(
         text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left)
     )
-    whole = _marked(rows, ids, marks, marked=False).withColumn("removed_lines", F.lit(None))
+    whole = marked(rows, ids, changed, wanted=False).withColumn("removed_lines", F.lit(None))
     return touched.select(order).union(whole.select(order)).withColumn(
         "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))
     )
