@@ -12,7 +12,8 @@ agrees in none of the bands with a probability of 3 in a million. One bit for ea
 place, kept beside the bands, tells early that a pair is far from similar.
 
 **Large groups.** Texts with the same set are one class. In a bucket of classes
-that agree in a band, all are first compared with the first one alone. Following
+that agree in a band, all are first compared with a single one: that which shares
+bands with the most others, as the original of many edited copies does. Following
 the links found, most buckets hold a single group, and no more pairs are needed:
 only classes outside their bucket's main group are compared with the rest. All
 pairs are confirmed on the whole sets, so no link is guessed.
@@ -25,6 +26,8 @@ id. Repeated rows get the same group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.batches import add_columns
+from orderlens.llm.batches import Compute, add_columns
 from orderlens.llm.components import smallest_reachable
 from orderlens.llm.marks import marked, marks
 from orderlens.session import materialize
@@ -45,9 +48,13 @@ BANDS = 2 * PERMUTATIONS // ROWS
 #: Differing bits, of one for each place, beyond which a pair can't be similar:
 #: a pair at the limit differs in 10 of 96 on average, in more than 30 once in a hundred million.
 MOST_BITS = 30
+#: The same for the classes of buckets with several groups, which have so many times 64 bits more:
+#: a pair at the limit differs in 102 of 1,024 on average, in more than 160 once in a hundred million.
+FINE_LONGS = 16
+MOST_FINE_BITS = 160
 
-_RANDOM = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS + SHINGLE_WORDS + 3, np.uint64) | np.uint64(1)
-_ORDERS, _PLACES, _MIX = np.split(_RANDOM, [PERMUTATIONS, PERMUTATIONS + SHINGLE_WORDS])
+_RANDOM = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS + SHINGLE_WORDS + 2 + 32 * FINE_LONGS, np.uint64) | np.uint64(1)
+_ORDERS, _PLACES, _MIX, _FINE_ORDERS = np.split(_RANDOM, np.cumsum([PERMUTATIONS, SHINGLE_WORDS, 2]))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -90,6 +97,18 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _signature(value: np.ndarray, starts: np.ndarray, orders: np.ndarray) -> Iterator[np.ndarray]:
+    """The first and the last shingle of every set in each order, one place of the signature after the other."""
+    for order in orders:
+        placed = value * order
+        yield np.minimum.reduceat(placed, starts)
+        yield np.maximum.reduceat(placed, starts)
+
+
+def _bit(found: np.ndarray) -> np.ndarray:
+    return found >> np.uint64(7) & np.uint64(1)
+
+
 def summarise(texts: pa.Array) -> list[pa.Array]:
     """For each text the size of its set, two sums that tell sets apart, its bands and its bits."""
     value, n = shingle_sets(texts)
@@ -101,13 +120,11 @@ def summarise(texts: pa.Array) -> list[pa.Array]:
         starts = (np.cumsum(n) - n)[filled]
         for i in range(2):
             sums[i, filled] = np.add.reduceat(_mixed(value * _ORDERS[i]), starts)
-        for i, order in enumerate(_ORDERS):
-            placed = value * order
-            for side, end in enumerate((np.minimum, np.maximum)):
-                found = end.reduceat(placed, starts)
-                band = i // ROWS + side * BANDS // 2
-                bands[filled, band] = _mixed(bands[filled, band] + found + np.uint64(band + 1))
-                bits[filled, 2 * i + side] = found >> np.uint64(7) & np.uint64(1)
+        for place, found in enumerate(_signature(value, starts, _ORDERS)):
+            # Both ends of an order go to different bands, as they aren't independent.
+            band = place // 2 // ROWS + place % 2 * BANDS // 2
+            bands[filled, band] = _mixed(bands[filled, band] + found + np.uint64(band + 1))
+            bits[filled, place] = _bit(found)
     packed = np.packbits(bits, axis=1).view(np.int64)
     return [
         pa.array(n),
@@ -118,6 +135,17 @@ def summarise(texts: pa.Array) -> list[pa.Array]:
     ]
 
 
+def fine_bits(texts: pa.Array) -> list[pa.Array]:
+    """One bit for each place of a longer signature, as 64-bit numbers."""
+    value, n = shingle_sets(texts)
+    filled = np.flatnonzero(n)
+    bits = np.zeros((len(n), 64 * FINE_LONGS), bool)
+    if len(filled):
+        for place, found in enumerate(_signature(value, (np.cumsum(n) - n)[filled], _FINE_ORDERS)):
+            bits[filled, place] = _bit(found)
+    return [_lists(np.packbits(bits, axis=1).view(np.uint64).ravel(), np.full(len(n), FINE_LONGS))]
+
+
 _SUMMARY = [
     T.StructField("n_shingles", T.LongType()),
     T.StructField("sum_a", T.LongType()),
@@ -128,20 +156,28 @@ _SUMMARY = [
 ]
 
 
+def _sizes_fit(a: str, b: str) -> str:
+    return f"100 * least({a}, {b}) >= {SIMILARITY_PERCENT} * greatest({a}, {b})"
+
+
 def _may_be_similar(a: str, b: str) -> str:
     return (
-        f"100 * least({a}.n, {b}.n) >= {SIMILARITY_PERCENT} * greatest({a}.n, {b}.n)"
-        f" AND bit_count({a}.bits_a ^ {b}.bits_a) + bit_count({a}.bits_b ^ {b}.bits_b) <= {MOST_BITS}"
+        f"{_sizes_fit(a + '.n', b + '.n')} AND bit_count({a}.bits_a ^ {b}.bits_a) + bit_count({a}.bits_b ^ {b}.bits_b) <= {MOST_BITS}"
     )
 
 
+def _of_texts(ids: DataFrame, texts: DataFrame, compute: Compute) -> DataFrame:
+    """A list of numbers as ``found`` for the texts with these ids, and a few others."""
+    wanted = marked(texts, "xxhash64(id)", marks(ids, "xxhash64(id)"))
+    field = T.StructField("found", T.ArrayType(T.LongType()))
+    return materialize(texts.sparkSession, add_columns(wanted, lambda: compute, [field], keep=["id"]), "shingles")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a`` and ``b`` of ids whose whole sets are similar."""
     spark = pairs.sparkSession
     pairs = materialize(spark, pairs, "pairs")
-    wanted = marked(texts, "xxhash64(id)", marks(pairs.selectExpr("explode(array(a, b)) AS id"), "xxhash64(id)"))
-    field = T.StructField("shingles", T.ArrayType(T.LongType()))
-    sets = materialize(spark, add_columns(wanted, lambda: lambda x: [_lists(*shingle_sets(x))], [field], keep=["id"]), "shingles")
+    sets = _of_texts(pairs.selectExpr("explode(array(a, b)) AS id"), texts, lambda x: [_lists(*shingle_sets(x))])
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     similar = 100 * common >= SIMILARITY_PERCENT * (F.size("x") + F.size("y") - common)
@@ -153,11 +189,15 @@ def _linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     spark = classes.sparkSession
     about = F.struct("id", F.col("n_shingles").alias("n"), "bits_a", "bits_b").alias("one")
     entries = classes.select(F.explode("bands").alias("bucket"), about)
-    buckets = entries.groupBy("bucket").agg(F.min("one").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = materialize(spark, entries.join(buckets.drop("size"), "bucket"), "buckets")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(spark, entries.join(buckets, "bucket"), "buckets")
+    company = shared.groupBy(F.col("one.id").alias("id")).agg(F.sum("size").alias("company"))
+    ranked = shared.join(company, F.col("one.id") == F.col("id")).select("bucket", F.struct("company", "one").alias("ranked"))
+    first = ranked.groupBy("bucket").agg(F.max("ranked").alias("first")).select("bucket", F.col("first.one").alias("first"))
+    shared = materialize(spark, shared.drop("size").join(first, "bucket"), "buckets")
 
     near_first = shared.where(f"one.id != first.id AND {_may_be_similar('first', 'one')}")
-    links = _confirmed(near_first.selectExpr("first.id AS a", "one.id AS b").distinct(), texts)
+    links = _confirmed(near_first.selectExpr("least(first.id, one.id) AS a", "greatest(first.id, one.id) AS b").distinct(), texts)
     groups = materialize(spark, smallest_reachable(links), "groups")
 
     # A bucket with more than one group may hide links that don't involve its first class.
@@ -170,11 +210,14 @@ def _linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     mixed = mixed.where("groups > 1 AND size > 2").select("bucket", F.col("main.component").alias("main"))
     # The first class has been compared with all others.
     open_ = materialize(spark, placed.where("one.id != first").drop("first").join(mixed, "bucket"), "buckets")
-    outside = open_.where("component != main").selectExpr("bucket", "one AS x", "component AS of")
+    fine = _of_texts(open_.selectExpr("one.id"), texts, fine_bits)
+    open_ = open_.join(fine, F.col("one.id") == F.col("id")).selectExpr("bucket", "component", "main", "id", "one.n", "found")
+    outside = open_.where("component != main").selectExpr("bucket", "component AS of", "struct(id, n, found) AS x")
+    apart = " + ".join(f"bit_count(x.found[{i}] ^ found[{i}])" for i in range(FINE_LONGS))
     pairs = outside.join(open_, "bucket").where(
-        f"of != component AND (component = main OR x.id < one.id) AND {_may_be_similar('x', 'one')}"
+        f"of != component AND (component = main OR x.id < id) AND {_sizes_fit('x.n', 'n')} AND {apart} <= {MOST_FINE_BITS}"
     )
-    more = _confirmed(pairs.selectExpr("least(x.id, one.id) AS a", "greatest(x.id, one.id) AS b").distinct(), texts)
+    more = _confirmed(pairs.selectExpr("least(x.id, id) AS a", "greatest(x.id, id) AS b").distinct(), texts)
     return smallest_reachable(links.union(more)) if not more.isEmpty() else groups
 
 
