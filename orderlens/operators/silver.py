@@ -47,13 +47,14 @@ def load_order_lines(raw: DataFrame) -> DataFrame:
     return dedup_order_lines(type_order_lines(raw))
 
 
-def type_prices(raw: DataFrame) -> DataFrame:
+def type_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         "stock_code",
         "product_name",
         "product_description",
         parse_unit_price("unit_price").alias("unit_price"),
         parse_price_date("price_date").alias("price_date"),
+        *keep,
     )
 
 
@@ -66,10 +67,10 @@ def load_prices(raw: DataFrame) -> DataFrame:
     return dedup_prices(type_prices(raw))
 
 
-def type_countries(raw: DataFrame) -> DataFrame:
+def type_countries(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed countries; rows without a readable id (stray headers) are dropped."""
     return (
-        raw.select(parse_int("country_id").alias("country_id"), "country_name")
+        raw.select(parse_int("country_id").alias("country_id"), "country_name", *keep)
         .where(F.col("country_id").isNotNull())
     )
 

@@ -2,8 +2,8 @@
 
 A feed folder holds one Parquet table per name: the three raw feeds
 (``order_feed``, ``price_feed``, ``country_feed``), the retry queue left by the
-last run (``pending_queue``) and the sale items already published
-(``sale_item_history``). Reads select columns by name, so Catalyst prunes the
+last run (``pending_queue``), and the sale items and invoice totals already
+published (``sale_item_history``, ``published_sales``). Reads select columns by name, so Catalyst prunes the
 scan to the columns a job uses and pushes its filters into the Parquet reader.
 """
 
@@ -18,6 +18,7 @@ PRICE_FEED = "price_feed"
 COUNTRY_FEED = "country_feed"
 PENDING_QUEUE = "pending_queue"
 SALE_ITEM_HISTORY = "sale_item_history"
+PUBLISHED_SALES = "published_sales"
 
 _COLUMNS = {
     ORDER_FEED: schemas.columns(schemas.RAW_ORDER),
@@ -25,6 +26,7 @@ _COLUMNS = {
     COUNTRY_FEED: schemas.columns(schemas.RAW_COUNTRY),
     PENDING_QUEUE: schemas.columns(schemas.ORDER_LINE),
     SALE_ITEM_HISTORY: schemas.columns(schemas.SALE_ITEM),
+    PUBLISHED_SALES: schemas.columns(schemas.SALE),
 }
 
 
@@ -56,3 +58,7 @@ def pending_queue(spark: SparkSession, base: str) -> DataFrame:
 
 def sale_item_history(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, SALE_ITEM_HISTORY)
+
+
+def published_sales(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, PUBLISHED_SALES)

@@ -29,7 +29,7 @@ def rows_of(records) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in records), key=key)
 
 
-TABLES = ("order_feed", "price_feed", "country_feed", "pending_queue", "sale_item_history")
+TABLES = ("order_feed", "price_feed", "country_feed", "pending_queue", "sale_item_history", "published_sales")
 
 
 def data_dir(name: str) -> str:
