@@ -12,7 +12,6 @@ Learned from documents with a language outside the held-out third, at most
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -40,8 +39,6 @@ FAMILIES = {
     "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def family_of(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
@@ -92,7 +89,7 @@ class LanguageModel:
         return cls(PairwiseMachines(sets, families), within)
 
     def predict(self, text: str) -> tuple[str, float]:
-        if not self.within or not _LETTER.search(text):
+        if not self.within or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found = features(text)
         family, sure = self.families.choose(found)

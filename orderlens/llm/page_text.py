@@ -48,8 +48,8 @@ ARTICLE, OTHER_PART, UNMARKED, LOOSE = 0, 1, 2, 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|</?[a-zA-Z!?][^>]*>",
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|</?[a-zA-Z!?][^>]*+>",
     re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -67,14 +67,18 @@ _PART_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer menu nav navbar navigation newsletter notice popup promo related search share sidebar social sponsored subscribe".split()
 )
+#: Those that an article's own elements may begin with as well, as in "share-price" or "notice-period".
+_TOPICS = set("ad ads banner comment comments consent cookie cookies menu notice popup promo related search share social".split())
 
 
 def _names(rest: str) -> set[str]:
     return {word for found in _NAMES.findall(rest) for word in "".join(found).lower().split()} if "=" in rest else set()
 
 
-def _names_part(named: set[str]) -> bool:
-    return bool(named & _PART_NAMES or {re.split("[-_]", word)[0] for word in named} & _PART_NAMES)
+def _names_part(named: set[str], in_article: bool = False) -> bool:
+    """Whether a name tells that an element is another part, by itself or by its first word."""
+    first = {re.split("[-_]", word)[0] for word in named}
+    return bool(named & _PART_NAMES or first & (_PART_NAMES - _TOPICS if in_article else _PART_NAMES))
 
 
 def _place(name: str, rest: str, inside: int, wraps: bool) -> int:
@@ -84,7 +88,7 @@ def _place(name: str, rest: str, inside: int, wraps: bool) -> int:
     if name in ("html", "body"):
         return inside
     named = _names(rest)
-    if not wraps and _names_part(named):
+    if not wraps and _names_part(named, inside == ARTICLE):
         return OTHER_PART
     return ARTICLE if name in ("article", "main") or "main" in named else inside
 
@@ -92,15 +96,20 @@ def _place(name: str, rest: str, inside: int, wraps: bool) -> int:
 def _tags(page: str) -> list[tuple[int, int, str, bool, str]]:
     """Start, end, name, whether it closes, and attributes of each tag; silent elements end after their content."""
     found, at = [], 0
-    while markup := _MARKUP.search(page, at):
+    # Without this end, each "<" after the last tag would be tried up to the end of the page.
+    last = page.rfind(">") + 1
+    while markup := _MARKUP.search(page, at, last):
         at = markup.end()
+        if page.startswith("<!--", markup.start()) and not page.endswith("-->", 0, at):
+            at = len(page)
         name = (markup["name"] or "").lower()
         if name in _SILENT and not markup["close"]:
             # The body starts where the head ends, also if nothing closes the head.
             ending = re.compile(rf"</{re.escape(name)}\b[^>]*>" + (r"|(?=<body\b)" if name == "head" else ""), re.IGNORECASE).search(page, at)
             at = ending.end() if ending else len(page)
         found.append((markup.start(), at, name, bool(markup["close"]), markup["rest"] or ""))
-    return found
+    comment = page.find("<!--", max(at, last))
+    return found if comment < 0 else [*found, (comment, len(page), "", False, "")]
 
 
 def _wrappers(tags: list[tuple[int, int, str, bool, str]]) -> set[int]:
