@@ -11,7 +11,7 @@ from orderlens.operators import ordering
 from orderlens.plans import gold, runs, silver
 from orderlens.sources import sinks
 
-from helpers import data_dir, duck_views, rows_of
+from helpers import TABLES, data_dir, duck_views, rows_of
 
 
 def test_load_jobs_rerun_adds_nothing(spark, scratch_dir):
@@ -141,6 +141,31 @@ def test_schedule_replay_matches_run_by_run(spark):
     assert got == rows_of(replay_runs(base))
 
 
+def test_keys_both_queued_and_delivered_count_once(spark, tmp_path):
+    """Some delivered lines also stand in the starting queue, made up here with other times and countries."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    base = data_dir("sf0.001")
+    for name in TABLES:
+        if name != "pending_queue":
+            os.symlink(f"{base}/{name}.parquet", tmp_path / f"{name}.parquet")
+    queue = pq.read_table(f"{base}/pending_queue.parquet")
+    known = {(r["invoice_no"], r["stock_code"]) for r in queue.to_pylist()}
+    lines = {(r["invoice_no"], r["stock_code"]): r for r in pq.read_table(f"{base}/order_feed.parquet").to_pylist()}
+    places = queue["location"].to_pylist()
+    times = [dt.datetime(2026, 2, 27, tzinfo=dt.timezone.utc), None, dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)]
+    again = [
+        {"invoice_no": k[0], "stock_code": k[1], "quantity": 1, "customer_id": "c", "location": places[i % len(places)], "invoice_ts": times[i % 3]}
+        for i, k in enumerate(sorted((k for k in lines if None not in k and k not in known))[::9])
+    ]
+    pq.write_table(pa.concat_tables([queue, pa.Table.from_pylist(again, schema=queue.schema)]), tmp_path / "pending_queue.parquet")
+    assert len(again) > 100
+    assert rows_of(runs.pending_queue_by_run(spark, str(tmp_path)).collect()) == rows_of(replay_runs(str(tmp_path)))
+
+
 def test_bucketed_numbering_equals_row_number(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
