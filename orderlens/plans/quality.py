@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import line_amount
 from orderlens.functions.timing import as_utc, ts_literal
-from orderlens.operators import approx, gold, quality, silver
+from orderlens.operators import approx, corrections, gold, quality, silver
 from orderlens.plans.inputs import priced_lines, sales, silver_inputs
 from orderlens.session import fresh_dir, use_utc
 from orderlens.sources import feeds, sinks
@@ -130,3 +130,14 @@ def queue_age_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     if as_of is None:
         as_of = feeds.order_feed(spark, base).agg(F.max("landed_at")).first()[0]
     return quality.queue_age_report(parked, ts_literal(as_utc(as_of)))
+
+
+def correct_closed_days(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices whose total differs from what their day had when it closed, as files came later."""
+    use_utc(spark)
+    queued = feeds.pending_queue(spark, base).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    rows = silver.type_order_lines(feeds.order_feed(spark, base), keep=("landed_at",)).unionByName(queued)
+    countries = silver.type_countries(feeds.country_feed(spark, base), keep=("landed_at",))
+    prices = silver.type_prices(feeds.price_feed(spark, base), keep=("landed_at",))
+    final = priced_lines(spark, base).select(F.to_date("invoice_ts").alias("sale_date"), "invoice_no", "price")
+    return corrections.corrections(corrections.closed_items(rows, countries, prices), final)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,30 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_collectors: list[list[str]] = []
+
+
+@contextmanager
+def tables_written() -> Iterator[list[str]]:
+    """The folders of all tables that ``materialize`` writes inside the block, to drop them later."""
+    written: list[str] = []
+    _collectors.append(written)
+    try:
+        yield written
+    finally:
+        _collectors.remove(written)
+
+
+def drop_tables(spark: SparkSession, folders: list[str], needed_by: DataFrame) -> list[str]:
+    """Deletes tables that ``materialize`` wrote, but for those that a DataFrame still reads; returns these."""
+    files = needed_by.inputFiles()
+    kept = [f for f in folders if any(f"/{f.rsplit('/', 1)[-1]}/" in file for file in files)]
+    for folder in set(folders).difference(kept):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once as a Parquet table under the shared folder and reads it back.
 
@@ -60,6 +86,8 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     the joins), and unlike an eager ``checkpoint()`` it is not computed twice.
     """
     path = fresh_dir(spark, label)
+    for written in _collectors:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

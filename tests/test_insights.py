@@ -7,7 +7,7 @@ import random
 from decimal import Decimal
 
 from orderlens import schemas
-from orderlens.operators import baskets, customers, forecast
+from orderlens.operators import baskets, corrections, customers, forecast
 from orderlens.operators.ordering import rows_below
 from orderlens.plans import anomalies, dashboards, insights, reports
 
@@ -94,3 +94,34 @@ def test_dashboards_equal_the_reports(spark, scratch_dir):
         assert rows_of(tables[name].collect()) == want and summary[name].n_rows == len(want)
     for name in ("unusual_orders", "unusual_orders_by_product"):
         assert rows_of(tables[name].collect()) == rows_of(getattr(anomalies, name)(spark, base).collect())
+
+
+def test_recommendations(spark):
+    rows = [("1", "A", "x"), ("1", "B", "x"), ("2", "A", "y"), ("2", "C", "y"), ("3", "A", None), ("3", "C", None), ("4", "B", "z"), ("5", "D", "w")]
+    items = spark.createDataFrame(rows, "invoice_no string, stock_code string, customer_id string")
+    got = baskets.recommend_products(items, baskets.bought_together(items)).collect()
+    # A and B share 1 of 3 and 2 invoices, A and C 2 of 3 and 2.
+    ab, ac = round(1 / 6**0.5, 9), round(2 / 6**0.5, 9)
+    assert {tuple(r) for r in got} == {("x", 1, "C", ac), ("y", 1, "B", ab), ("z", 1, "A", ab)}
+
+
+def test_days_are_corrected_for_what_came_after_they_closed(spark):
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    lines = [
+        ("late", "A", 1, "c", "1-1", at(2, 9), at(3, 4)), ("intime", "A", 1, "c", "1-1", at(2, 9), at(3, 3)),
+        ("moved", "A", 2, "c", "1-1", at(2, 9), at(2, 10)), ("moved", "A", 2, "c", "1-1", at(1, 9), at(5, 0)),
+        ("place", "A", 1, "c", "2-1", at(2, 9), None), (None, "B", 1, "c", "1-1", at(2, 9), at(2, 10)),
+    ]
+    rows = spark.createDataFrame(lines, "invoice_no string, stock_code string, quantity int, customer_id string, location string, invoice_ts timestamp, landed_at timestamp")
+    countries = spark.createDataFrame([(1, "Onia", at(1, 0)), (2, "Duonia", at(3, 5))], "country_id int, country_name string, landed_at timestamp")
+    price = lambda p, day, value, landed: (p, p, "", Decimal(value), dt.date(2026, 3, day), landed)
+    prices = spark.createDataFrame(
+        [price("A", 1, 10, at(1, 0)), price("A", 2, 10, at(2, 0)), price("B", 2, 7, at(2, 0)), price("B", 2, 5, at(9, 0))],
+        "stock_code string, product_name string, product_description string, unit_price decimal(10,5), price_date date, landed_at timestamp",
+    )
+    closed = corrections.closed_items(rows, countries, prices)
+    assert sorted((r.invoice_no or "", r.price) for r in closed.collect()) == [("", 7), ("intime", 10), ("moved", 20)]
+    final = [(2, "late", 10), (2, "intime", 10), (1, "moved", 20), (2, "place", 10), (2, None, 5)]
+    final = spark.createDataFrame([(dt.date(2026, 3, d), i, Decimal(p)) for d, i, p in final], "sale_date date, invoice_no string, price decimal(21,5)")
+    got = {(r.sale_date.day, r.invoice_no): r.correction for r in corrections.corrections(closed, final).collect()}
+    assert got == {(2, "late"): 10, (2, "moved"): -20, (1, "moved"): 20, (2, "place"): 10, (2, None): -2}
