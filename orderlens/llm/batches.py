@@ -78,5 +78,8 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=kept + new
                 )
+        # Workers live on after a task; what it has freed must not stay with them.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)

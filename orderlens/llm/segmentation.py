@@ -29,8 +29,9 @@ MARKER = "▁"
 #: A marked word: the blanks before it and all that follows up to the next blank.
 _MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 
-#: Distinct words a task remembers before it starts a new table; bounds its memory.
-TABLE_WORDS = 500_000
+#: Distinct words, and characters of them, that a task remembers before it starts a new table; bounds its memory.
+TABLE_WORDS = 200_000
+TABLE_CHARACTERS = 1 << 24
 
 #: Texts decoded at a time; the library takes lists, which need far more memory than arrays.
 DECODED_TEXTS = 200
@@ -76,12 +77,14 @@ class WordTable:
         self._rows: dict[str, int] = {"": 0}
         self._ids = np.array([self._processor.piece_to_id(MARKER)], np.int32)
         self._sizes = np.array([1])
+        self._characters = 0
 
     def _rows_of(self, words: list[str]) -> np.ndarray:
         """The table row of each distinct word, after segmenting those that are new."""
-        if len(self._rows) > TABLE_WORDS:
+        if len(self._rows) > TABLE_WORDS or self._characters > TABLE_CHARACTERS:
             self._start()
         new = [w for w in words if w not in self._rows]
+        self._characters += sum(map(len, new))
         self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
         ids = self._processor.encode(new, num_threads=1)
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.int32))
