@@ -211,11 +211,14 @@ def _linked_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     # The first class has been compared with all others.
     open_ = materialize(spark, placed.where("one.id != first").drop("first").join(mixed, "bucket"), "buckets")
     fine = _of_texts(open_.selectExpr("one.id"), texts, fine_bits)
-    open_ = open_.join(fine, F.col("one.id") == F.col("id")).selectExpr("bucket", "component", "main", "id", "one.n", "found")
-    outside = open_.where("component != main").selectExpr("bucket", "component AS of", "struct(id, n, found) AS x")
+    open_ = open_.join(fine, F.col("one.id") == F.col("id")).join(classes.select("id", "bands"), "id")
+    open_ = materialize(spark, open_.selectExpr("bucket", "component", "main", "id", "one.n", "found", "bands"), "buckets")
+    outside = open_.where("component != main").selectExpr("bucket", "component AS of", "struct(id, n, found, bands) AS x")
     apart = " + ".join(f"bit_count(x.found[{i}] ^ found[{i}])" for i in range(FINE_LONGS))
     pairs = outside.join(open_, "bucket").where(
         f"of != component AND (component = main OR x.id < id) AND {_sizes_fit('x.n', 'n')} AND {apart} <= {MOST_FINE_BITS}"
+        # Similar classes share many buckets; their pair is made in the first of them.
+        " AND array_min(array_intersect(x.bands, bands)) = bucket"
     )
     more = _confirmed(pairs.selectExpr("least(x.id, id) AS a", "greatest(x.id, id) AS b").distinct(), texts)
     return smallest_reachable(links.union(more)) if not more.isEmpty() else groups
