@@ -21,18 +21,20 @@ becomes a straggler. The frame is therefore kept as counts per
 3. The quantity counts of every earlier chunk plus history, per chunk, come
    from a running sum over chunks within each (product, quantity) -- a window
    over at most a few thousand rows -- expanded to the chunks that follow.
-4. Each chunk is scored in one Pandas task (``cogroup().applyInPandas``) from
-   its starting counts, walking its lines in order with a Fenwick tree over the
-   quantity values for the median and exact integer sums for the deviation.
+4. Starting counts and lines are sorted by chunk and time, and scored a whole
+   Arrow batch at a time, many small products together. The medians of all lines
+   are found at once, one bit of the value after the other, and the deviations
+   come from exact running sums.
 """
 
 from __future__ import annotations
 
-import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens import schemas
 
-# Target number of batch lines scored by one task.
+# Target number of batch lines scored together.
 CHUNK_ROWS = 200_000
 # Scores are compared after rounding to this many decimals, so that values
 # equal to the threshold in exact arithmetic are not flagged by rounding noise.
@@ -54,8 +56,8 @@ SCORED = StructType(
 )
 _CHUNK = "_chunk"
 
-# The Pandas scorer below travels to executors by value, so they need numpy and
-# pandas but not this package.
+# The scorer below travels to executors by value, so they need numpy and pyarrow
+# but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -133,87 +135,104 @@ def _starting_counts(lines: DataFrame, history_counts: DataFrame, chunks: DataFr
     ).join(chunks, "stock_code")
     first = F.col(_CHUNK) + 1
     upto = F.coalesce(F.col("_next"), F.col("_chunks") - 1)
-    # Fresh aliases: both sides of the cogroup derive from the same lines.
     return running.select(
-        F.col("stock_code").alias("stock_code"),
+        "stock_code",
         F.explode(F.when(first <= upto, F.sequence(first, upto))).alias(_CHUNK),
-        F.col("quantity").alias("quantity"),
+        "quantity",
         F.col("before").cast("long").alias("before"),
     )
 
 
-class _Fenwick:
-    """Counts over value positions 0..size-1 with prefix sums and k-th smallest."""
-
-    def __init__(self, size: int):
-        self.size = size
-        self.tree = [0] * (size + 1)
-        self.top = 1 << max(size.bit_length() - 1, 0)
-
-    def add(self, pos: int, count: int) -> None:
-        i = pos + 1
-        tree, size = self.tree, self.size
-        while i <= size:
-            tree[i] += count
-            i += i & -i
+def kth_smallest(values: np.ndarray, counts: np.ndarray, start: np.ndarray, end: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """For each range ``start[i]:end[i]`` of a sequence, its ``k[i]``-th smallest value, counted from 1.
 
-    def kth(self, k: int) -> int:
-        """Position of the k-th smallest value (1-based k)."""
-        pos, step, tree, size = 0, self.top, self.tree, self.size
-        while step:
-            nxt = pos + step
-            if nxt <= size and tree[nxt] < k:
-                pos = nxt
-                k -= tree[nxt]
-            step >>= 1
-        return pos
-
-
-def _score_chunk(lines: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    ``values`` are integers from 0, and each stands for ``counts`` equal ones. All
+    ranges are answered together: for each bit from the highest, the sequence is
+    parted into values without and with it, and every range goes on in the part
+    that holds its answer.
+    """
+    found = np.zeros(len(k), np.int64)
+    for bit in reversed(range(int(values.max(initial=0)).bit_length())):
+        high = (values >> bit & 1).astype(bool)
+        lows = np.concatenate([[0], np.cumsum(~high)])
+        low_counts = np.concatenate([[0], np.cumsum(np.where(high, 0, counts))])
+        below = low_counts[end] - low_counts[start]
+        up = k > below
+        k = np.where(up, k - below, k)
+        start, end = (np.where(up, lows[-1] + at - lows[at], lows[at]) for at in (start, end))
+        found |= up.astype(np.int64) << bit
+        parted = np.concatenate([np.flatnonzero(~high), np.flatnonzero(high)])
+        values, counts = values[parted], counts[parted]
+    return found
+
+
+def _group_starts(rows: pa.Table) -> np.ndarray:
+    """Where each chunk of a product begins in sorted rows."""
+    changed = np.zeros(rows.num_rows, bool)
+    changed[0] = True
+    for name in ("stock_code", _CHUNK):
+        column = rows[name].combine_chunks()
+        changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(changed)
+
+
+def _score_groups(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Scores the lines of whole chunks; each chunk's starting counts come before its lines."""
+    known = rows["quantity"].is_valid().to_numpy()
+    quantity = rows["quantity"].fill_null(0).to_numpy().astype(np.int64)
+    counts = np.where(known, rows["before"].fill_null(1).to_numpy(), 0)
+    starts = _group_starts(rows)
+    line = np.flatnonzero(rows["before"].is_null().to_numpy())
+    start = np.repeat(starts, np.diff(starts, append=rows.num_rows))[line]
+
+    # Sums of squares beyond 64 bits take Python's integers.
+    largest = int(np.abs(quantity).max()) ** 2 * max(int(counts.sum()), 1)
+    exact = quantity.astype(np.int64 if largest < 1 << 62 else object)
+
+    def in_frame(x: np.ndarray) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum(x)])
+        return running[line] - running[start]
+
+    n, total, squares = in_frame(counts), in_frame(counts * exact), in_frame(counts * exact * exact)
+    distinct, ranks = np.unique(quantity, return_inverse=True)
+    median = distinct[kth_smallest(ranks, counts, start, line, (n + 1) // 2)]
+    # With the mean's whole part m and d = x - m, the squared deviations are the sum of
+    # d * (d - 1), which is whole, and rest * (n - rest) / n: nothing cancels.
+    size = np.maximum(n, 1)
+    mean, rest = total // size, (total % size).astype(np.float64)
+    whole = (squares - mean * total - mean * (total % size) - total % size).astype(np.float64)
+    stddev = np.sqrt((whole + rest * ((size - rest) / size)) / np.maximum(n - 1, 1))
+    scored = known[line] & (n >= 2) & (stddev > 0)
+    deviation = (quantity[line] - median) / np.where(scored, stddev, 1)
+
+    lines = rows.take(pa.array(line))
+    new = {
+        "median_quantity": pa.array(median.astype(np.int32), mask=n == 0),
+        "stddev_quantity": pa.array(stddev, mask=n < 2),
+        "quantity_deviation": pa.array(deviation, mask=~scored),
+        "n_frame": pa.array(n.astype(np.int64)),
+    }
     names = [f.name for f in SCORED.fields]
-    if lines.empty:
-        # A chunk number with no lines (one time held more than a chunk): nothing to score.
-        empty = lines[BATCH_COLUMNS].iloc[0:0].copy()
-        empty["median_quantity"] = pd.array([], dtype="Int32")
-        empty["stddev_quantity"] = pd.array([], dtype="Float64")
-        empty["quantity_deviation"] = pd.array([], dtype="Float64")
-        empty["n_frame"] = pd.array([], dtype="Int64")
-        return empty[names]
-    lines = lines.sort_values(["invoice_ts", "invoice_no"], na_position="last", kind="mergesort")
-    qty = lines["quantity"].to_numpy(dtype="float64", na_value=np.nan)
-    start_q = start["quantity"].to_numpy(dtype="int64") if not start.empty else np.empty(0, dtype="int64")
-    start_n = start["before"].to_numpy(dtype="int64") if not start.empty else np.empty(0, dtype="int64")
-    present = ~np.isnan(qty)
-    values = np.unique(np.concatenate([start_q, qty[present].astype("int64")]))
-    fen = _Fenwick(len(values))
-    n = s1 = s2 = 0
-    for v, c in zip(start_q.tolist(), start_n.tolist()):
-        fen.add(int(np.searchsorted(values, v)), c)
-        n += c
-        s1 += c * v
-        s2 += c * v * v
-    pos = np.searchsorted(values, np.where(present, qty, 0).astype("int64")).tolist()
-    vals = values.tolist()
-    medians, stds, devs, frames = [], [], [], []
-    for q, ok, p in zip(qty.tolist(), present.tolist(), pos):
-        frames.append(n)
-        med = vals[fen.kth((n + 1) // 2)] if n > 0 else None
-        sd = math.sqrt((n * s2 - s1 * s1) / (n * (n - 1))) if n >= 2 else None
-        medians.append(med)
-        stds.append(sd)
-        devs.append((q - med) / sd if ok and med is not None and sd else None)
-        if ok:
-            qi = int(q)
-            fen.add(p, 1)
-            n += 1
-            s1 += qi
-            s2 += qi * qi
-    out = lines[BATCH_COLUMNS].reset_index(drop=True)
-    out["median_quantity"] = pd.array(medians, dtype="Int32")
-    out["stddev_quantity"] = pd.array(stds, dtype="Float64")
-    out["quantity_deviation"] = pd.array(devs, dtype="Float64")
-    out["n_frame"] = pd.array(frames, dtype="Int64")
-    return out[names]
+    yield from pa.table([new[c] if c in new else lines[c] for c in names], names=names).to_batches()
+
+
+def _score_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scores sorted rows as soon as their chunk is complete."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        group = [batch[c][-1].as_py() for c in ("stock_code", _CHUNK)]
+        if group == last:
+            held.append(batch)
+            continue
+        rows = pa.Table.from_batches([*held, batch])
+        complete = int(_group_starts(rows)[-1])
+        if complete:
+            yield from _score_groups(rows[:complete])
+        held, last = rows[complete:].to_batches(), group
+    if held:
+        yield from _score_groups(pa.Table.from_batches(held))
 
 
 def score_lines(batch: DataFrame, history: DataFrame | None, chunk_rows: int = CHUNK_ROWS,
@@ -231,11 +250,11 @@ def score_lines(batch: DataFrame, history: DataFrame | None, chunk_rows: int = C
     lines, chunks = _chunk_lines(batch, chunk_rows)
     past = _history_counts(history, batch, self_baseline, history_counts)
     start = _starting_counts(lines, past, chunks)
-    return (
-        lines.groupBy("stock_code", _CHUNK)
-        .cogroup(start.groupBy("stock_code", _CHUNK))
-        .applyInPandas(_score_chunk, SCORED)
+    rows = lines.withColumn("before", F.lit(None).cast("long")).unionByName(start, allowMissingColumns=True)
+    in_order = rows.repartition("stock_code", _CHUNK).sortWithinPartitions(
+        "stock_code", _CHUNK, F.col("before").isNull(), F.col("invoice_ts").asc_nulls_last(), F.col("invoice_no").asc_nulls_last()
     )
+    return in_order.mapInArrow(_score_sorted, SCORED)
 
 
 def is_flagged(threshold: float = THRESHOLD) -> F.Column:

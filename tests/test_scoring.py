@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from orderlens.operators import anomalies, scoring
@@ -111,6 +112,28 @@ def test_chunked_scoring_equals_brute_force(spark, seed):
                 assert row.quantity_deviation == pytest.approx(dev, rel=1e-9, abs=1e-9)
 
 
+def test_kth_smallest_equals_sorting():
+    rnd = np.random.default_rng(3)
+    values, counts = rnd.integers(0, 37, 200), rnd.integers(0, 4, 200)
+    start = rnd.integers(0, 200, 500)
+    end = rnd.integers(start, 200) + 1
+    ranges = [np.sort(np.repeat(values[a:b], counts[a:b])) for a, b in zip(start, end)]
+    real = np.array([len(r) > 0 for r in ranges])
+    k = np.array([rnd.integers(0, max(len(r), 1)) + 1 for r in ranges])
+    got = scoring.kth_smallest(values, counts, start, end, k)
+    assert got[real].tolist() == [int(r[i - 1]) for r, i in zip(ranges, k) if len(r)]
+
+
+def test_large_quantities_and_long_histories_stay_exact(spark):
+    top = 2**31 - 1
+    assert score_one(spark, [top, top - 1, top], top)[:2] == (top, pytest.approx(3**-0.5))
+    assert score_one(spark, [-top, top], 0)[:2] == (-top, pytest.approx(top * 2**0.5))
+    counts = spark.createDataFrame([("P", 5, 10**12), ("P", 6, 1)], "stock_code string, quantity int, n long")
+    batch = spark.createDataFrame([("n1", "P", "p", 9, T0, "c1")], BATCH)
+    row = scoring.score_lines(batch, None, history_counts=counts).collect()[0]
+    assert row.median_quantity == 5 and row.stddev_quantity == pytest.approx(1e-6, rel=1e-9)
+
+
 def test_self_baseline_puts_the_batch_in_its_own_history(spark):
     history = spark.createDataFrame([(f"h{i}", "P", "p", q, None) for i, q in enumerate([1, 1, 1, 1])], HISTORY)
     batch = spark.createDataFrame([("n1", "P", "p", 2, T0, "c")], BATCH)
