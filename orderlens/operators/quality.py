@@ -211,26 +211,24 @@ def price_gaps(prices: DataFrame) -> DataFrame:
 def latest_earlier_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each line with the price row of its product on the latest day strictly before its invoice day.
 
-    Each product's priced days are gathered into one sorted array -- its size
-    is the number of days the product was priced, whatever the order volume --
-    joined to the lines on the product, and searched per line with higher-order
-    functions; lines are never paired with every price of their product.
+    Prices and the days on which lines need one are merged to one row per product
+    and day, and each day takes over the last price before it. Only these days are
+    sorted, however many lines a product has; lines then look up their own day.
+    ``lines`` are read twice.
     """
-    known = prices.where(F.col("price_date").isNotNull() & F.col("unit_price").isNotNull())
-    days = known.groupBy("stock_code").agg(
-        F.array_sort(F.collect_list(F.struct("price_date", "unit_price"))).alias("_days")
-    )
     day = F.to_date("invoice_ts")
-    earlier = F.filter(F.col("_days"), lambda p: p["price_date"] < day)
-    last = F.try_element_at(earlier, F.lit(-1))
-    return (
-        lines.join(days, "stock_code", "left")
-        .withColumn("_last", last)
-        .select(
-            *lines.columns,
-            F.col("_last.price_date").alias("last_price_date"),
-            F.col("_last.unit_price").alias("last_unit_price"),
-        )
+    known = prices.where(F.col("price_date").isNotNull() & F.col("unit_price").isNotNull())
+    priced = known.select("stock_code", F.col("price_date").alias("_day"), F.struct("price_date", "unit_price").alias("_price"))
+    asked = lines.select("stock_code", day.alias("_day")).distinct()
+    days = priced.unionByName(asked, allowMissingColumns=True).groupBy("stock_code", "_day").agg(F.max("_price").alias("_price"))
+    before = Window.partitionBy("stock_code").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    last = days.select(
+        F.col("stock_code").alias("_code"), "_day", F.last("_price", ignorenulls=True).over(before).alias("_last")
+    ).where("_last IS NOT NULL")
+    return lines.join(last, (F.col("stock_code") == F.col("_code")) & (day == F.col("_day")), "left").select(
+        *lines.columns,
+        F.col("_last.price_date").alias("last_price_date"),
+        F.col("_last.unit_price").alias("last_unit_price"),
     )
 
 

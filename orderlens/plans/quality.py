@@ -9,7 +9,7 @@ from orderlens.functions import line_amount
 from orderlens.functions.timing import as_utc, ts_literal
 from orderlens.operators import approx, corrections, gold, quality, silver
 from orderlens.plans.inputs import priced_lines, sales, silver_inputs
-from orderlens.session import fresh_dir, use_utc
+from orderlens.session import fresh_dir, materialize, use_utc
 from orderlens.sources import feeds, sinks
 
 CLEAN = "clean"
@@ -97,7 +97,7 @@ def unpriced_revenue_at_risk(spark: SparkSession, base: str) -> DataFrame:
     unpriced = gold.unpriced_lines(gold.enrich_geography(s.lines, s.names), s.prices).where(
         F.col("invoice_ts").isNotNull()
     )
-    valued = quality.latest_earlier_price(unpriced, s.prices)
+    valued = quality.latest_earlier_price(materialize(spark, unpriced, "unpriced-lines"), s.prices)
     return valued.select(
         "invoice_no",
         "stock_code",
