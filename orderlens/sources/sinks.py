@@ -39,9 +39,22 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
+def in_key_range(stored: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows between the least and greatest value that ``df`` has in each key column, and those with NULL.
+
+    Only these can share a key with ``df``. Invoice numbers and days grow with
+    time, so the range of a new batch is narrow, and Parquet's own statistics let
+    the scan skip all files and row groups outside it.
+    """
+    ends = df.agg(*[F.struct(F.min(k).alias("low"), F.max(k).alias("high")).alias(k) for k in keys]).first()
+    for k in keys:
+        stored = stored.where(F.col(k).isNull() | F.col(k).between(F.lit(ends[k].low), F.lit(ends[k].high)))
+    return stored
+
+
 def without_stored_keys(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``stored``, NULL equal to NULL."""
-    right = stored.select(*keys).distinct()
+    right = in_key_range(stored.select(*keys), df, keys).distinct()
     return df.join(right, null_safe_condition(df, right, keys), "left_anti")
 
 
@@ -56,9 +69,9 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: Sequenc
                     partition_by: str | None = None) -> DataFrame:
     """Appends the rows of ``df`` whose key is not stored yet and returns the whole table.
 
-    Keys are compared with all that are stored, whatever partition they lie in,
-    so a row sent again with another date is not stored twice. Only the key
-    columns of the table are read.
+    Keys are compared with stored ones whatever partition they lie in, so a row
+    sent again with another date is not stored twice. Only the key columns of the
+    table are read, and of these only files within the range of the new keys.
     """
     fresh = df
     if path_exists(spark, path):

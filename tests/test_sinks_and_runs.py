@@ -23,6 +23,32 @@ def test_load_jobs_rerun_adds_nothing(spark, scratch_dir):
     assert silver.load_countries(spark, base, scratch_dir).count() == countries
 
 
+def rows_scanned(df):
+    """Rows that the scan of a plain filtered read hands on."""
+    query = df._jdf.queryExecution()
+    df._jdf.collectToPython()
+    return query.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_appending_a_small_batch_reads_only_files_in_its_range(spark, scratch_dir):
+    keys = ["invoice_no", "stock_code"]
+    path = f"{scratch_dir}/lines"
+
+    def batch(first, rows):
+        return spark.range(first, first + rows).selectExpr("cast(id AS string) AS invoice_no", "'A' AS stock_code").coalesce(1)
+
+    for first in (100_000, 200_000, 300_000):
+        sinks.append_new_keys(spark, batch(first, 5000), path, keys)
+    small = batch(304_990, 20)
+    assert rows_scanned(sinks.in_key_range(sinks.read_parquet(spark, path), small, keys)) == 5000
+    assert sinks.append_new_keys(spark, small, path, keys).count() == 15_010
+    # A batch without rows, and one whose keys are NULL.
+    assert sinks.append_new_keys(spark, small.limit(0), path, keys).count() == 15_010
+    unknown = small.limit(2).selectExpr("cast(NULL AS string) AS invoice_no", "stock_code")
+    assert sinks.append_new_keys(spark, unknown.distinct(), path, keys).count() == 15_011
+    assert sinks.append_new_keys(spark, unknown, path, keys).count() == 15_011
+
+
 def test_gold_rerun_changes_no_table(spark, scratch_dir):
     base = data_dir("sf0.001")
     s = gold.silver_inputs(spark, base)
