@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 from orderlens import schemas
 from orderlens.operators import baskets, corrections, customers, forecast
 from orderlens.operators.ordering import rows_below
@@ -105,6 +106,30 @@ def test_recommendations(spark):
     assert {tuple(r) for r in got} == {("x", 1, "C", ac), ("y", 1, "B", ab), ("z", 1, "A", ab)}
 
 
+def test_recommendations_add_up_over_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = {(str(rng.randrange(150)), f"p{rng.randrange(40)}") for _ in range(500)}
+    rows = [(invoice, code, f"c{int(invoice) % 30}") for invoice, code in sorted(rows)]
+    items = spark.createDataFrame(rows, "invoice_no string, stock_code string, customer_id string")
+    held = {p: {i for i, q, _ in rows if q == p} for p in {r[1] for r in rows}}
+    expected = set()
+    for customer in {r[2] for r in rows}:
+        bought = {p for _, p, c in rows if c == customer}
+        scores = {p: round(sum(len(held[p] & held[q]) / (len(held[p]) * len(held[q])) ** 0.5 for q in bought), 9) for p in held if p not in bought}
+        best = sorted((-s, p) for p, s in scores.items() if s > 0)[:3]
+        expected |= {(customer, rank, p, -s) for rank, (s, p) in enumerate(best, 1)}
+    monkeypatch.setattr(baskets, "CELLS", 100)
+    found = baskets.recommend_products(items, baskets.bought_together(items), 3, purchases=150, similarities=300)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_only_the_best_recommendations_leave_a_block():
+    bought = pa.table({"customer_id": ["x", "y", "y"], "bought": ["p0", "p0", "p99"]})
+    similar = pa.table({"bought": ["p0"] * 99, "stock_code": [f"p{i}" for i in range(1, 100)], "similarity": [i / 100 for i in range(1, 100)]})
+    got = baskets._best_of_block(2)(bought, similar).to_pylist()
+    assert [tuple(r.values()) for r in got] == [("x", "p99", 0.99), ("x", "p98", 0.98), ("y", "p98", 0.98), ("y", "p97", 0.97)]
+
+
 def test_days_are_corrected_for_what_came_after_they_closed(spark):
     at = lambda day, hour: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
     lines = [
