@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 import pyarrow as pa
+
 from orderlens import schemas
 from orderlens.operators import baskets, corrections, customers, forecast
 from orderlens.operators.ordering import rows_below
