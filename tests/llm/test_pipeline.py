@@ -36,3 +36,20 @@ def test_stages_keep_clean_documents_and_drop_their_tables(spark, folder):
     assert all(r.decoded == r.text for r in result)
     left = set(os.listdir(shared_dir(spark))) - before
     assert {name.rsplit("-", 1)[0] for name in left} <= {"benchmark-items", "encoding"}
+
+
+def test_first_stage_drops_texts_in_random_word_order(spark, scratch_dir):
+    rng = random.Random(9)
+    # Made-up prose: each word is mostly followed by one of six others.
+    after = {w: rng.sample(WORDS, 6) for w in WORDS}
+    prose = []
+    for _ in range(200):
+        words = [rng.choice(WORDS)]
+        while len(words) < 80:
+            words.append(rng.choice(after[words[-1]] if rng.random() < 0.9 else WORDS))
+        prose.append(words)
+    rows = [(i, " ".join(words), "en") for i, words in enumerate(prose + [rng.sample(words, 80) for words in prose[:10]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_poor_texts(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(200))
